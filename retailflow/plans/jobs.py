@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from retailflow.functions import cleaning as C
 from retailflow.operators import backfill as B
+from retailflow.operators import batch as BT
+from retailflow.operators import changes as CH
 from retailflow.operators import documents as D
 from retailflow.operators import ingest as I
 from retailflow.operators import integrity as K
+from retailflow.operators import refresh as RF
 from retailflow.operators import reports as P
 from retailflow.plans import nightly as N
 from retailflow.session import new_work_dir
 from retailflow.sources import raw as R
-from retailflow.sources.store import export_documents, materialize, read_store
+from retailflow.sources.store import export_documents, materialize, read_store, write_store, write_table
 
 # ---------------------------------------------------------------- cleaning
 
@@ -252,3 +255,142 @@ def export_customer_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def reread_store(spark: SparkSession, path: str):
     return read_store(spark, path)
+
+
+# ---------------------------------------------------------------- changes
+
+
+def _changes(spark: SparkSession, folder: str) -> DataFrame:
+    return R.read_line_changes(spark, folder)
+
+
+def dedupe_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return CH.dedupe_changes(_changes(spark, folder))
+
+
+def quarantine_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return CH.quarantine_changes(CH.dedupe_changes(_changes(spark, folder)))
+
+
+def linked_product_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return CH.linked_product_groups(CH.change_feed(CH.dedupe_changes(_changes(spark, folder))))
+
+
+def _store_for_changes(spark: SparkSession, folder: str):
+    """The backfilled store with its stored buyers report, described lazily."""
+    store = _backfilled(spark, folder)
+    return store.replace(product_buyers=P.product_buyers(store))
+
+
+def _batch(spark: SparkSession, folder: str, mode: str = CH.PRODUCT_ONLY):
+    store = _store_for_changes(spark, folder)
+    return store, BT.apply_batch(store, _changes(spark, folder), mode)
+
+
+def apply_change_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, backfill, apply all changes and write the new store, ledger and quarantine."""
+    root = new_work_dir(spark, "store")
+    loaded, _ = N.load_store(N.read_load_files(spark, folder), f"{root}/loaded")
+    store = N.backfill_store(loaded, f"{root}/backfilled")
+    buyers = materialize(P.product_buyers(store), f"{root}/backfilled/product_buyers")
+    store = store.replace(product_buyers=buyers)
+    result = BT.apply_batch(store, _changes(spark, folder))
+    ledger = write_table(result.ledger, f"{root}/ledger")
+    write_table(result.quarantined, f"{root}/quarantine_changes")
+    write_store(BT.store_after(store, result), f"{root}/after")
+    return BT.ledger_rows(ledger)
+
+
+def default_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _batch(spark, folder)
+    return BT.default_quantity(r.ledger, r.feed)
+
+
+def price_new_lines(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _batch(spark, folder)
+    return BT.price_new_lines(r.ledger)
+
+
+def reprice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _batch(spark, folder)
+    return BT.reprice_lines(r.ledger)
+
+
+def reprice_lines_any_change(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _batch(spark, folder, CH.ANY_CHANGE)
+    return BT.reprice_lines(r.ledger)
+
+
+def reserve_stock(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _batch(spark, folder)
+    return BT.reserve_stock(r.ledger)
+
+
+def adjust_stock(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _batch(spark, folder)
+    return BT.adjust_stock(r.ledger)
+
+
+def transfer_stock(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _batch(spark, folder)
+    return BT.transfer_stock(r.ledger)
+
+
+def release_stock(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _batch(spark, folder)
+    return BT.release_stock(r.ledger)
+
+
+def rejected_changes(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _batch(spark, folder)
+    return BT.rejected_changes(r.deduped, r.quarantined, r.ledger)
+
+
+def price_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    store, r = _batch(spark, folder)
+    return BT.price_change_log(store.product, r.ledger, r.feed)
+
+
+def affected_keys(spark: SparkSession, folder: str) -> DataFrame:
+    store, r = _batch(spark, folder)
+    return RF.affected_keys(store, r.ledger, r.feed, BT.lines_after(store.order_line, r.ledger))
+
+
+def refresh_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    store, r = _batch(spark, folder)
+    return BT.store_after(store, r).orders.select("order_id", "customer_id", "order_total")
+
+
+def refresh_customer_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    store, r = _batch(spark, folder)
+    return BT.store_after(store, r).customer_purchases
+
+
+def refresh_product_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    store, r = _batch(spark, folder)
+    return BT.store_after(store, r).product_buyers
+
+
+def propagate_renames(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _batch(spark, folder)
+    return RF.renamed_products(r.ledger, r.feed)
+
+
+def products_after_changes(spark: SparkSession, folder: str) -> DataFrame:
+    store, r = _batch(spark, folder)
+    return BT.products_after(store.product, r.ledger, r.feed)
+
+
+def lines_after_changes(spark: SparkSession, folder: str) -> DataFrame:
+    store, r = _batch(spark, folder)
+    return BT.lines_after(store.order_line, r.ledger)
+
+
+def documents_after_changes(spark: SparkSession, folder: str) -> DataFrame:
+    store, r = _batch(spark, folder)
+    return D.customer_documents(BT.store_after(store, r))
+
+
+def stock_movements(spark: SparkSession, folder: str) -> DataFrame:
+    store, r = _batch(spark, folder)
+    return BT.stock_movements(store.product, r.ledger)
