@@ -19,11 +19,12 @@ from retailflow.operators import refresh as RF
 from retailflow.operators.backfill import with_line_total
 from retailflow.sources.store import Store
 
-ACCEPTED = F.col("status") == "accepted"
+def _accepted():
+    return F.col("status") == "accepted"
 
 
 def applied_changes(ledger: DataFrame) -> DataFrame:
-    return ledger.where(ACCEPTED)
+    return ledger.where(_accepted())
 
 
 # ---------------------------------------------------------------- lines
@@ -219,7 +220,8 @@ def ledger_rows(ledger: DataFrame) -> DataFrame:
     return ledger.select("seq", "op", "status", "reason", "stock_after")
 
 
-_PASSED_KEYS = F.col("status").eqNullSafe("accepted") | (F.col("reason") == "insufficient_stock")
+def _passed_keys():
+    return (F.col("status") == "accepted") | (F.col("reason") == "insufficient_stock")
 
 
 def default_quantity(ledger: DataFrame, feed: DataFrame) -> DataFrame:
@@ -256,7 +258,7 @@ def reprice_lines(ledger: DataFrame) -> DataFrame:
 
 def reserve_stock(ledger: DataFrame) -> DataFrame:
     """Inserts that passed the key checks, with stock before and after."""
-    return ledger.where((F.col("op") == "line_insert") & _PASSED_KEYS).select(
+    return ledger.where((F.col("op") == "line_insert") & _passed_keys()).select(
         "seq",
         F.col("src_product").alias("product_id"),
         F.col("moved").alias("quantity"),
@@ -268,7 +270,7 @@ def reserve_stock(ledger: DataFrame) -> DataFrame:
 
 def adjust_stock(ledger: DataFrame) -> DataFrame:
     """Updates that keep their product and change its quantity."""
-    return ledger.where((F.col("movement") == "adjust") & _PASSED_KEYS).select(
+    return ledger.where((F.col("movement") == "adjust") & _passed_keys()).select(
         "seq",
         F.col("src_product").alias("product_id"),
         F.col("moved").alias("diff"),
@@ -280,7 +282,7 @@ def adjust_stock(ledger: DataFrame) -> DataFrame:
 
 def transfer_stock(ledger: DataFrame) -> DataFrame:
     """Updates that move a line to another product."""
-    return ledger.where((F.col("movement") == "transfer") & _PASSED_KEYS).select(
+    return ledger.where((F.col("movement") == "transfer") & _passed_keys()).select(
         "seq",
         F.col("src_product").alias("old_product_id"),
         F.col("dst_product").alias("new_product_id"),

@@ -16,13 +16,14 @@ from retailflow.operators.backfill import order_totals
 from retailflow.operators.reports import customer_purchases, product_buyers
 from retailflow.sources.store import Store
 
-ACCEPTED = F.col("status") == "accepted"
+def _accepted():
+    return F.col("status") == "accepted"
 LINE_OPS = ("line_insert", "line_update", "line_delete")
 
 
 def renamed_products(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     """Products renamed by an accepted update, with the last name assigned."""
-    ups = ledger.where(ACCEPTED & (F.col("op") == "product_update")).select("seq")
+    ups = ledger.where(_accepted() & (F.col("op") == "product_update")).select("seq")
     named = feed.join(ups, "seq", "left_semi").where(F.col("sets_name"))
     return named.groupBy(F.col("src_product").alias("product_id")).agg(
         F.max_by(F.struct(F.col("name").alias("v")), "seq").alias("_n")
@@ -37,7 +38,7 @@ def affected_keys(store: Store, ledger: DataFrame, feed: DataFrame, lines_after:
     batch) of every renamed product. Products: old and resulting product of
     every accepted line change, and every renamed product.
     """
-    acc = ledger.where(ACCEPTED & F.col("op").isin(*LINE_OPS))
+    acc = ledger.where(_accepted() & F.col("op").isin(*LINE_OPS))
     order_ids = (
         acc.select(F.col("src_order").alias("id"))
         .unionByName(acc.select(F.col("dst_order").alias("id")))
