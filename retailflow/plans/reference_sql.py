@@ -17,7 +17,7 @@ def _expand(text: str) -> str:
     includes, body = [], []
     for line in text.splitlines():
         if line.startswith("-- include:"):
-            includes.append(line.split(":", 1)[1].strip())
+            includes.extend(n.strip() for n in line.split(":", 1)[1].split(",") if n.strip())
         else:
             body.append(line)
     ctes = [(SQL_DIR / "common" / f"{name}.sql").read_text().strip().rstrip(",") for name in includes]
