@@ -17,6 +17,7 @@ from retailflow.functions.asof import DEFAULT_CHUNK_WIDTH, asof_before
 from retailflow.operators import changes as CH
 from retailflow.operators import refresh as RF
 from retailflow.operators.backfill import with_line_total
+from retailflow.session import stage
 from retailflow.sources.store import Store
 
 def _accepted():
@@ -183,23 +184,24 @@ def apply_batch(
 ) -> CH.BatchResult:
     """Run the fold over a change batch and return its ledger.
 
-    ``store`` is a backfilled store. The ledger is checkpointed to the
+    ``store`` is a backfilled store. The ledger is written once under the
     shared checkpoint folder, so the fold runs once however many tables are
     derived from it (:func:`store_after` and the views below).
     """
     deduped = CH.dedupe_changes(changes)
     quarantined = CH.quarantine_changes(deduped)
     feed = CH.change_feed(deduped)
-    ledger = CH.run_fold(store, feed, mode, chunk_width).checkpoint()
+    ledger = stage(CH.run_fold(store, feed, mode, chunk_width), "ledger")
     return CH.BatchResult(ledger=ledger, quarantined=quarantined, feed=feed, deduped=deduped)
 
 
 def store_after(store: Store, result: CH.BatchResult, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> Store:
     """The store after the batch whose ledger is ``result.ledger``."""
     ledger, feed = result.ledger, result.feed
-    lines = lines_after(store.order_line, ledger)
+    # The new lines and the touched keys feed every later table; write them once.
+    lines = stage(lines_after(store.order_line, ledger), "order_line")
     product = products_after(store.product, ledger, feed)
-    keys = RF.affected_keys(store, ledger, feed, lines)
+    keys = stage(RF.affected_keys(store, ledger, feed, lines), "affected_keys")
     orders = RF.refresh_order_totals(store.orders, lines, keys)
     new_log = price_change_log(store.product, ledger, feed, chunk_width)
     log = new_log if store.price_change_log is None else store.price_change_log.unionByName(new_log)

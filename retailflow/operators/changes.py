@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from retailflow import schemas as S
 from retailflow.functions.asof import DEFAULT_CHUNK_WIDTH, asof_before
+from retailflow.session import stage
 
 PRODUCT_ONLY = "product_only"
 ANY_CHANGE = "any_change"
@@ -142,34 +143,34 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     Min-label propagation with pointer jumping: each round a node takes the
     smallest label among itself and its neighbours, then the label of its
-    label. Rounds grow with the logarithm of the longest chain. Each round's
-    labels are checkpointed to the shared checkpoint folder, which cuts the
-    lineage and survives the loss of an executor.
+    label, so rounds grow with the logarithm of the longest chain. Each
+    round's labels are written once under the shared checkpoint folder,
+    which cuts the lineage and survives the loss of an executor; the
+    round's only other job counts the labels that changed.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    both = stage(
+        edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
+        "links",
+    )
+    labels = stage(both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")), "labels")
     for _ in range(max_rounds):
-        nb = both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b")
+        nb = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
         proposed = nb.groupBy(F.col("a").alias("node")).agg(F.min("lb").alias("lmin"))
-        stepped = (
-            labels.join(proposed, "node", "left")
-            .select("node", F.least("label", F.coalesce("lmin", "label")).alias("label"))
+        stepped = labels.join(proposed, "node", "left").select(
+            "node", F.least("label", F.coalesce("lmin", "label")).alias("label"), F.col("label").alias("old")
         )
-        jumped = (
+        jumped = stage(
             stepped.alias("s")
             .join(stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left")
             .select(
                 F.col("s.node").alias("node"),
                 F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
-            )
-            .checkpoint()
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
+                F.col("s.old").alias("old"),
+            ),
+            "labels",
         )
-        labels = jumped
-        if changed.isEmpty():
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")
@@ -557,7 +558,7 @@ class BatchResult:
 
 def run_fold(store, feed: DataFrame, mode: str = PRODUCT_ONLY, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """The ledger: one row per applicable change, as applied in seq order."""
-    groups = linked_product_groups(feed)
+    groups = stage(linked_product_groups(feed), "product_groups")
     inp = fold_input(store, feed, groups, chunk_width)
     ledger = (
         inp.repartition("stock_key")

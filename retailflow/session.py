@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Adaptive execution re-plans joins from measured shuffle sizes: a side is
 # broadcast only when its real size is under the threshold, and skewed
@@ -50,3 +50,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder, unique to this run."""
     return f"{checkpoint_dir(spark)}/retailflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint folder; read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only
+    once, and the written table survives the loss of any executor.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
