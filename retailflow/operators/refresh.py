@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow import schemas as S
+from retailflow.functions.asof import asof_before
 from retailflow.operators.backfill import order_totals
 from retailflow.operators.reports import customer_purchases, product_buyers
 from retailflow.sources.store import Store
@@ -21,13 +22,41 @@ def _accepted():
 LINE_OPS = ("line_insert", "line_update", "line_delete")
 
 
-def renamed_products(ledger: DataFrame, feed: DataFrame) -> DataFrame:
-    """Products renamed by an accepted update, with the last name assigned."""
+def name_assignments(ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """Accepted product updates that assign a name: product_id, seq, name."""
     ups = ledger.where(_accepted() & (F.col("op") == "product_update")).select("seq")
-    named = feed.join(ups, "seq", "left_semi").where(F.col("sets_name"))
-    return named.groupBy(F.col("src_product").alias("product_id")).agg(
-        F.max_by(F.struct(F.col("name").alias("v")), "seq").alias("_n")
-    ).select("product_id", F.col("_n.v").alias("product_name"))
+    return (
+        feed.join(ups, "seq", "left_semi")
+        .where(F.col("sets_name"))
+        .select(F.col("src_product").alias("product_id"), "seq", "name")
+    )
+
+
+def renames(product: DataFrame, ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """Name assignments that change the name: the name just before differs (NULL-safe).
+
+    The name just before comes from an as-of lookup over earlier accepted
+    assignments, else the loaded name. A change of case alone is a rename.
+    """
+    assigned = name_assignments(ledger, feed)
+    before = asof_before(assigned, assigned, "product_id", "seq", "name", "_prev")
+    loaded = product.select("product_id", F.col("name").alias("_loaded"))
+    return (
+        before.join(loaded, "product_id", "left")
+        .withColumn("_old", F.when(F.col("_prev_found"), F.col("_prev")).otherwise(F.col("_loaded")))
+        .where(~F.col("name").eqNullSafe(F.col("_old")))
+        .select("product_id", "seq", "name")
+    )
+
+
+def renamed_products(product: DataFrame, ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """Products renamed by an accepted update, with the name of the last rename."""
+    return (
+        renames(product, ledger, feed)
+        .groupBy("product_id")
+        .agg(F.max_by(F.struct(F.col("name").alias("v")), "seq").alias("_n"))
+        .select("product_id", F.col("_n.v").alias("product_name"))
+    )
 
 
 def affected_keys(store: Store, ledger: DataFrame, feed: DataFrame, lines_after: DataFrame) -> DataFrame:
@@ -36,7 +65,7 @@ def affected_keys(store: Store, ledger: DataFrame, feed: DataFrame, lines_after:
     Orders: old and resulting order of every accepted line change.
     Customers: the customers of those orders, and the buyers (after the
     batch) of every renamed product. Products: old and resulting product of
-    every accepted line change, and every renamed product.
+    every accepted line change, and every product a name is assigned to.
     """
     acc = ledger.where(_accepted() & F.col("op").isin(*LINE_OPS))
     order_ids = (
@@ -45,11 +74,12 @@ def affected_keys(store: Store, ledger: DataFrame, feed: DataFrame, lines_after:
         .where(F.col("id").isNotNull())
         .distinct()
     )
-    renamed = renamed_products(ledger, feed).select("product_id")
+    renamed = renames(store.product, ledger, feed).select("product_id").distinct()
+    named = name_assignments(ledger, feed).select(F.col("product_id").alias("id"))
     product_ids = (
         acc.select(F.col("src_product").alias("id"))
         .unionByName(acc.select(F.col("dst_product").alias("id")))
-        .unionByName(renamed.select(F.col("product_id").alias("id")))
+        .unionByName(named)
         .where(F.col("id").isNotNull())
         .distinct()
     )

@@ -372,8 +372,8 @@ def refresh_product_buyers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def propagate_renames(spark: SparkSession, folder: str) -> DataFrame:
-    _, r = _batch(spark, folder)
-    return RF.renamed_products(r.ledger, r.feed)
+    store, r = _batch(spark, folder)
+    return RF.renamed_products(store.product, r.ledger, r.feed)
 
 
 def products_after_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,12 +46,14 @@ def apply_changes(lines, products, orders, changes, mode="product_only"):
     ``lines``: {(order_id, product_id): (quantity, unit_price)};
     ``products``: {product_id: [name, current_price, qty_on_hand]};
     ``orders``: set of order ids; ``changes``: dicts in any order.
-    Returns (ledger, quarantined, lines, products, price_log) where ledger
-    rows are (seq, op, status, reason, stock_after).
+    Returns (ledger, quarantined, lines, products, price_log, renamed)
+    where ledger rows are (seq, op, status, reason, stock_after) and
+    ``renamed`` maps each renamed product to the name of its last rename.
     """
     lines = dict(lines)
     products = {k: list(v) for k, v in products.items()}
     ledger, quarantined, log = [], [], []
+    renamed = {}
     for c in dedupe(changes):
         reason = quarantine_reason(c)
         if reason:
@@ -73,6 +75,8 @@ def apply_changes(lines, products, orders, changes, mode="product_only"):
                         log.append((seq, p, old, new, c["ts"]))
                     products[p][1] = new
                 if "name" in cols:
+                    if products[p][0] != c["name"]:
+                        renamed[p] = c["name"]
                     products[p][0] = c["name"]
                 if "qty_on_hand" in cols:
                     products[p][2] = c["qty_on_hand"]
@@ -154,4 +158,4 @@ def apply_changes(lines, products, orders, changes, mode="product_only"):
                     products[p][2] += q
         stock_after = products[named][2] if named in products else None
         ledger.append((seq, op, status, why, stock_after))
-    return ledger, quarantined, lines, products, log
+    return ledger, quarantined, lines, products, log, renamed

@@ -15,6 +15,7 @@ from fixtures import load_files
 from retailflow import schemas as S
 from retailflow.operators import batch as BT
 from retailflow.operators import changes as CH
+from retailflow.operators import refresh as RF
 from retailflow.operators import reports as P
 from retailflow.plans import nightly as N
 from rowmodel import apply_changes
@@ -182,7 +183,7 @@ def real_store(request, spark, tmp_path_factory):
 def test_batch_matches_row_model(spark, real_store, mode):
     folder, store = real_store
     lines, products, orders = _python_store(store)
-    ledger, quarantined, m_lines, m_products, m_log = apply_changes(
+    ledger, quarantined, m_lines, m_products, m_log, m_renamed = apply_changes(
         lines, products, orders, _changes(folder), mode
     )
     changes = spark.read.parquet(f"{folder}/line_changes.parquet")
@@ -200,6 +201,8 @@ def test_batch_matches_row_model(spark, real_store, mode):
     assert got_products == m_products
     got_log = sorted(tuple(r) for r in after.price_change_log.collect())
     assert got_log == sorted(m_log)
+    renamed = RF.renamed_products(store.product, result.ledger, result.feed).collect()
+    assert {r.product_id: r.product_name for r in renamed} == m_renamed
 
 
 def test_split_batches_equal_one_batch(spark, real_store):
