@@ -211,6 +211,7 @@ def _with_prices(feed: DataFrame, product: DataFrame, chunk_width: int) -> DataF
 
 FOLD_INPUT_COLS = [
     "stock_key",
+    "role",
     "seq",
     "op",
     "src_order",
@@ -237,10 +238,15 @@ FOLD_INPUT_COLS = [
     "src_stock0",
     "dst_stock0",
 ]
+GUESS_COLS = ["g_found", "g_qty", "g_price", "g_acc", "g_reason"]
 
 
-def fold_input(store, feed: DataFrame, groups: DataFrame, chunk_width: int) -> DataFrame:
-    """Every applicable change with what the fold needs from the store."""
+def fold_input(store, feed: DataFrame, groups: DataFrame | None, chunk_width: int) -> DataFrame:
+    """Every applicable change with what the fold needs from the store.
+
+    With ``groups``, each change is keyed by the linked group of its product
+    (``role`` local). Without, see :func:`exchange_rows`.
+    """
     f = _with_prices(feed, store.product, chunk_width)
     orders = store.orders.select(F.col("order_id").alias("dst_order"), F.lit(True).alias("dst_order_known"))
     prod = store.product.select("product_id", "qty_on_hand")
@@ -269,7 +275,10 @@ def fold_input(store, feed: DataFrame, groups: DataFrame, chunk_width: int) -> D
         F.col("quantity").alias("dst_line_qty"),
         F.col("unit_price").alias("dst_line_price"),
     )
-    g = groups.select(F.col("product_id").alias("src_product"), F.col("group_id"))
+    if groups is None:
+        g = store.product.select(F.col("product_id").alias("src_product"), F.lit(None).cast("bigint").alias("group_id")).limit(0)
+    else:
+        g = groups.select(F.col("product_id").alias("src_product"), F.col("group_id"))
     # Deletes and product updates have no resulting line; their dst key repeats
     # the src key (ignored by the fold), so that no id column holds NULL and
     # ids reach pandas as exact integers.
@@ -290,7 +299,38 @@ def fold_input(store, feed: DataFrame, groups: DataFrame, chunk_width: int) -> D
     flags = ["dst_order_known", "src_product_known", "dst_product_known", "src_line_found", "dst_line_found"]
     for c in flags:
         joined = joined.withColumn(c, F.coalesce(F.col(c), F.lit(False)))
-    return joined.withColumn("stock_key", F.coalesce("group_id", "src_product")).select(*FOLD_INPUT_COLS)
+    return (
+        joined.withColumn("stock_key", F.coalesce("group_id", "src_product"))
+        .withColumn("role", F.lit("local"))
+        .select(*FOLD_INPUT_COLS)
+    )
+
+
+def _cross() -> F.Column:
+    return (
+        (F.col("op") == "line_update")
+        & F.col("sets_product")
+        & (F.col("dst_product") != F.col("src_product"))
+        & F.col("dst_product_known")
+        & F.col("dst_order_known")
+    )
+
+
+def exchange_rows(inp: DataFrame) -> DataFrame:
+    """Key every change by its own product; a move between products appears twice.
+
+    A line update that moves a line to another known product and order is a
+    *cross* change: its ``out`` row is folded with the old product (does the
+    line exist, with what quantity and price; give the stock back if
+    accepted) and its ``in`` row with the new product (is the new key free,
+    is there stock; take it if accepted). Every other change is ``local`` to
+    its product.
+    """
+    cross = _cross()
+    local = inp.where(~cross).withColumn("stock_key", F.col("src_product")).withColumn("role", F.lit("local"))
+    out = inp.where(cross).withColumn("stock_key", F.col("src_product")).withColumn("role", F.lit("out"))
+    into = inp.where(cross).withColumn("stock_key", F.col("dst_product")).withColumn("role", F.lit("in"))
+    return local.unionByName(out).unionByName(into)
 
 
 # ---------------------------------------------------------------- fold
@@ -321,6 +361,12 @@ FOLD_OUTPUT = T.StructType(
 )
 
 
+FOLD_OUTPUT_EXT = T.StructType(
+    FOLD_OUTPUT.fields
+    + [T.StructField("role", T.StringType()), T.StructField("src_found", T.BooleanType())]
+)
+
+
 def make_fold(mode: str = PRODUCT_ONLY):
     """The fold over one partition of changes sorted by (stock_key, seq).
 
@@ -334,7 +380,7 @@ def make_fold(mode: str = PRODUCT_ONLY):
     if mode not in (PRODUCT_ONLY, ANY_CHANGE):
         raise ValueError(f"unknown pricing mode {mode!r}")
     reprice_any = mode == ANY_CHANGE
-    out_columns = FOLD_OUTPUT.fieldNames()
+    out_columns = FOLD_OUTPUT_EXT.fieldNames()
     int32_cols = (
         "stock_after",
         "old_quantity",
@@ -365,12 +411,17 @@ def make_fold(mode: str = PRODUCT_ONLY):
             c = {name: ints(pdf[name]) for name in (
                 "stock_key", "seq", "src_order", "src_product", "dst_order", "dst_product",
                 "quantity", "qty_on_hand", "src_line_qty", "dst_line_qty", "src_stock0", "dst_stock0",
+                "g_qty",
             )}
-            for name in ("op", "price_then", "unit_price", "src_line_price", "dst_line_price"):
+            for name in (
+                "op", "role", "price_then", "unit_price", "src_line_price", "dst_line_price", "g_price",
+                "g_reason",
+            ):
                 c[name] = values(pdf[name])
             for name in (
                 "sets_product", "sets_quantity", "sets_unit_price", "sets_stock", "dst_order_known",
-                "src_product_known", "dst_product_known", "src_line_found", "dst_line_found",
+                "src_product_known", "dst_product_known", "src_line_found", "dst_line_found", "g_found",
+                "g_acc",
             ):
                 c[name] = [bool(v) for v in pdf[name].tolist()]
             out = {name: [] for name in out_columns}
@@ -406,8 +457,58 @@ def make_fold(mode: str = PRODUCT_ONLY):
                 src_before = get_stock(sp) if sp_known else None
                 dst_before = get_stock(dp) if dp_known else None
                 stock_product = sp
+                role = c["role"][i]
+                src_found = None
 
-                if op == "product_update":
+                if role == "out":
+                    # The moved line's old product: report the line as found
+                    # here, and apply the move if the new product accepted it.
+                    cur = line(src)
+                    src_found = cur is not None
+                    if cur is None:
+                        status, reason = "rejected", "no_match"
+                    else:
+                        old_q, old_price = cur
+                        if c["g_acc"][i]:
+                            lines[src] = None
+                            s1 = get_stock(sp)
+                            stock[sp] = None if s1 is None else s1 + old_q
+                        else:
+                            status, reason = "rejected", c["g_reason"][i]
+                elif role == "in":
+                    # The moved line's new product: decide, given the line as
+                    # the old product reported it.
+                    stock_product = dp
+                    if not c["g_found"][i]:
+                        status, reason = "rejected", "no_match"
+                    elif line(dst) is not None:
+                        status, reason = "rejected", "duplicate_key"
+                    else:
+                        old_q, old_price = c["g_qty"][i], c["g_price"][i]
+                        given_q = c["quantity"][i]
+                        if c["sets_quantity"][i]:
+                            written_q = 1 if given_q is None else given_q
+                        else:
+                            written_q = old_q
+                        movement, moved = "transfer", written_q
+                        s2 = get_stock(dp)
+                        if s2 is None or written_q > s2:
+                            status, reason = "rejected", "insufficient_stock"
+                        else:
+                            stock[dp] = s2 - written_q
+                            if reprice_any:
+                                reprice = True
+                            else:
+                                reprice = (not c["sets_quantity"][i]) or given_q is None or given_q == old_q
+                            if reprice:
+                                price = c["price_then"][i]
+                            elif c["sets_unit_price"][i]:
+                                price = c["unit_price"][i]
+                            else:
+                                price = old_price
+                            new_q, new_price = written_q, price
+                            lines[dst] = (new_q, new_price)
+                elif op == "product_update":
                     if not sp_known:
                         status, reason = "rejected", "no_match"
                     elif c["sets_stock"][i]:
@@ -495,11 +596,17 @@ def make_fold(mode: str = PRODUCT_ONLY):
                         stock[sp] = None if s is None else s + old_q
                         lines[src] = None
 
-                if old_q is None and op in ("line_update", "line_delete"):
+                if old_q is None and role == "local" and op in ("line_update", "line_delete"):
                     cur = line(src)
                     if cur is not None:
                         old_q, old_price = cur
                 has_dst = op in ("line_insert", "line_update")
+                # The new product's stock is reported for a move only when the
+                # move got as far as the stock test; a move refused earlier may
+                # be folded with the old product alone.
+                dst_seen = has_dst and dp_known and (
+                    dp == sp or status == "accepted" or reason == "insufficient_stock"
+                )
                 known = (stock_product == sp and sp_known) or (stock_product == dp and dp_known)
                 row = (
                     c["seq"][i],
@@ -520,8 +627,10 @@ def make_fold(mode: str = PRODUCT_ONLY):
                     moved,
                     src_before,
                     get_stock(sp) if sp_known else None,
-                    dst_before if has_dst else None,
-                    get_stock(dp) if has_dst and dp_known else None,
+                    dst_before if dst_seen else None,
+                    get_stock(dp) if dst_seen else None,
+                    role,
+                    src_found,
                 )
                 for name, v in zip(out_columns, row):
                     out[name].append(v)
@@ -556,13 +665,107 @@ class BatchResult:
     deduped: DataFrame
 
 
-def run_fold(store, feed: DataFrame, mode: str = PRODUCT_ONLY, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    """The ledger: one row per applicable change, as applied in seq order."""
-    groups = stage(linked_product_groups(feed), "product_groups")
-    inp = fold_input(store, feed, groups, chunk_width)
-    ledger = (
-        inp.repartition("stock_key")
+def _fold(rows: DataFrame, mode: str) -> DataFrame:
+    return (
+        rows.repartition("stock_key")
         .sortWithinPartitions("stock_key", "seq")
-        .mapInPandas(make_fold(mode), FOLD_OUTPUT)
+        .mapInPandas(make_fold(mode), FOLD_OUTPUT_EXT)
     )
+
+
+def run_fold_grouped(store, feed: DataFrame, mode: str = PRODUCT_ONLY, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """The ledger, folding each group of linked products in one pass.
+
+    Exact and simple, but a group joined by many line moves is one task.
+    """
+    groups = stage(linked_product_groups(feed), "product_groups")
+    inp = fold_input(store, feed, groups, chunk_width)
+    for c, t in (("g_found", "boolean"), ("g_qty", "int"), ("g_price", S.PRICE), ("g_acc", "boolean"), ("g_reason", "string")):
+        inp = inp.withColumn(c, F.lit(None).cast(t))
+    ledger = _fold(inp, mode).select(*FOLD_OUTPUT.fieldNames())
     return ledger.join(feed.select("seq", "ts"), "seq", "left")
+
+
+def _src_facts(out: DataFrame) -> DataFrame:
+    return out.where(F.col("role") == "out").select(
+        "seq",
+        F.col("src_found").alias("g_found"),
+        F.col("old_quantity").alias("g_qty"),
+        F.col("old_unit_price").alias("g_price"),
+    )
+
+
+def _acc_facts(out: DataFrame) -> DataFrame:
+    return out.where(F.col("role") == "in").select(
+        "seq", (F.col("status") == "accepted").alias("g_acc"), F.col("reason").alias("g_reason")
+    )
+
+
+def _differences(a: DataFrame, b: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows whose values differ between two facts tables keyed by seq."""
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    return a.alias("a").join(b.alias("b"), "seq", "full").where(~same)
+
+
+def _merge_cross(out: DataFrame) -> DataFrame:
+    """One ledger row per change: local rows as they are, moves from their two rows."""
+    cols = FOLD_OUTPUT.fieldNames()
+    local = out.where(F.col("role") == "local").select(*cols)
+    o = out.where(F.col("role") == "out").alias("o")
+    i = out.where(F.col("role") == "in").alias("i")
+    acc = F.col("i.status") == "accepted"
+    pick = {
+        "stock_product": F.when(acc, F.col("i.stock_product")).otherwise(F.col("o.stock_product")),
+        "stock_after": F.when(acc, F.col("i.stock_after")).otherwise(F.col("o.stock_after")),
+        "old_quantity": F.col("o.old_quantity"),
+        "old_unit_price": F.col("o.old_unit_price"),
+        "src_stock_before": F.col("o.src_stock_before"),
+        "src_stock_after": F.col("o.src_stock_after"),
+    }
+    merged = o.join(i, "seq").select(
+        *[(pick[c] if c in pick else (F.col("seq") if c == "seq" else F.col(f"i.{c}"))).alias(c) for c in cols]
+    )
+    return local.unionByName(merged)
+
+
+def run_fold(
+    store,
+    feed: DataFrame,
+    mode: str = PRODUCT_ONLY,
+    chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    max_rounds: int = 16,
+) -> DataFrame:
+    """The ledger: one row per applicable change, as if applied one by one in seq order.
+
+    Every product is folded on its own; a move between products is folded
+    at both ends, each end using what the other end reported in the
+    previous round (the old end: does the line exist, its quantity and
+    price; the new end: accepted or why not). Rounds repeat until the facts
+    each end reports equal the facts the other end assumed. Facts about a
+    change depend only on earlier changes, so such a consistent round is
+    the one-by-one result. The first round assumes the stored lines and no
+    accepted move. If ``max_rounds`` pass without agreement, the batch is
+    folded by linked product groups instead (:func:`run_fold_grouped`).
+    """
+    rows = stage(exchange_rows(fold_input(store, feed, None, chunk_width)), "fold_rows")
+    src_guess = rows.where(F.col("role") == "in").select(
+        "seq",
+        F.col("src_line_found").alias("g_found"),
+        F.col("src_line_qty").alias("g_qty"),
+        F.col("src_line_price").alias("g_price"),
+    )
+    acc_guess = rows.where(F.col("role") == "out").select(
+        "seq", F.lit(False).alias("g_acc"), F.lit(None).cast("string").alias("g_reason")
+    )
+    for _ in range(max_rounds):
+        guessed = rows.join(src_guess, "seq", "left").join(acc_guess, "seq", "left")
+        out = stage(_fold(guessed, mode), "fold_round")
+        src_facts, acc_facts = _src_facts(out), _acc_facts(out)
+        src_diff = _differences(src_facts, src_guess, ["g_found", "g_qty", "g_price"])
+        acc_diff = _differences(acc_facts, acc_guess, ["g_acc", "g_reason"])
+        if src_diff.isEmpty() and acc_diff.isEmpty():
+            return _merge_cross(out).join(feed.select("seq", "ts"), "seq", "left")
+        src_guess, acc_guess = stage(src_facts, "move_facts"), stage(acc_facts, "move_facts")
+    return run_fold_grouped(store, feed, mode, chunk_width)

@@ -231,3 +231,14 @@ def test_rejected_change_alters_nothing(spark, fixture_store):
     stock = {r.product_id: r.qty_on_hand for r in after.product.collect()}
     assert stock[12] == 0 and stock[11] == 0
     assert dataclasses.is_dataclass(result)
+
+
+def test_exchange_fold_equals_grouped_fold(spark, real_store):
+    folder, store = real_store
+    feed = CH.change_feed(CH.dedupe_changes(spark.read.parquet(f"{folder}/line_changes.parquet")))
+    exchanged = sorted(map(tuple, CH.run_fold(store, feed).collect()), key=repr)
+    grouped = sorted(map(tuple, CH.run_fold_grouped(store, feed).collect()), key=repr)
+    assert exchanged == grouped
+    # With too few rounds to agree, the batch falls back to the grouped fold.
+    capped = sorted(map(tuple, CH.run_fold(store, feed, max_rounds=1).collect()), key=repr)
+    assert capped == grouped
