@@ -20,6 +20,17 @@ from retailflow.operators.backfill import with_line_total
 from retailflow.session import stage
 from retailflow.sources.store import Store
 
+# Tables a change batch rewrites; city and customer never change.
+CHANGED_TABLES = (
+    "order_line",
+    "product",
+    "orders",
+    "price_change_log",
+    "customer_purchases",
+    "product_buyers",
+)
+
+
 def _accepted():
     return F.col("status") == "accepted"
 

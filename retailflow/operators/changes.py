@@ -686,18 +686,23 @@ def run_fold_grouped(store, feed: DataFrame, mode: str = PRODUCT_ONLY, chunk_wid
     return ledger.join(feed.select("seq", "ts"), "seq", "left")
 
 
-def _src_facts(out: DataFrame) -> DataFrame:
-    return out.where(F.col("role") == "out").select(
-        "seq",
-        F.col("src_found").alias("g_found"),
-        F.col("old_quantity").alias("g_qty"),
-        F.col("old_unit_price").alias("g_price"),
-    )
+FACT_COLS = ["g_found", "g_qty", "g_price", "g_acc", "g_reason"]
 
 
-def _acc_facts(out: DataFrame) -> DataFrame:
-    return out.where(F.col("role") == "in").select(
-        "seq", (F.col("status") == "accepted").alias("g_acc"), F.col("reason").alias("g_reason")
+def _move_facts(out: DataFrame) -> DataFrame:
+    """One row per move: what its old end reported and what its new end decided."""
+    is_out = F.col("role") == "out"
+    is_in = F.col("role") == "in"
+    return (
+        out.where(is_out | is_in)
+        .groupBy("seq")
+        .agg(
+            F.max(F.when(is_out, F.col("src_found"))).alias("g_found"),
+            F.max(F.when(is_out, F.col("old_quantity"))).alias("g_qty"),
+            F.max(F.when(is_out, F.col("old_unit_price"))).alias("g_price"),
+            F.max(F.when(is_in, F.col("status") == "accepted")).alias("g_acc"),
+            F.max(F.when(is_in, F.col("reason"))).alias("g_reason"),
+        )
     )
 
 
@@ -750,22 +755,18 @@ def run_fold(
     folded by linked product groups instead (:func:`run_fold_grouped`).
     """
     rows = stage(exchange_rows(fold_input(store, feed, None, chunk_width)), "fold_rows")
-    src_guess = rows.where(F.col("role") == "in").select(
+    guess = rows.where(F.col("role") == "in").select(
         "seq",
         F.col("src_line_found").alias("g_found"),
         F.col("src_line_qty").alias("g_qty"),
         F.col("src_line_price").alias("g_price"),
-    )
-    acc_guess = rows.where(F.col("role") == "out").select(
-        "seq", F.lit(False).alias("g_acc"), F.lit(None).cast("string").alias("g_reason")
+        F.lit(False).alias("g_acc"),
+        F.lit(None).cast("string").alias("g_reason"),
     )
     for _ in range(max_rounds):
-        guessed = rows.join(src_guess, "seq", "left").join(acc_guess, "seq", "left")
-        out = stage(_fold(guessed, mode), "fold_round")
-        src_facts, acc_facts = _src_facts(out), _acc_facts(out)
-        src_diff = _differences(src_facts, src_guess, ["g_found", "g_qty", "g_price"])
-        acc_diff = _differences(acc_facts, acc_guess, ["g_acc", "g_reason"])
-        if src_diff.isEmpty() and acc_diff.isEmpty():
+        out = stage(_fold(rows.join(guess, "seq", "left"), mode), "fold_round")
+        facts = stage(_move_facts(out), "move_facts")
+        if _differences(facts, guess, FACT_COLS).isEmpty():
             return _merge_cross(out).join(feed.select("seq", "ts"), "seq", "left")
-        src_guess, acc_guess = stage(src_facts, "move_facts"), stage(acc_facts, "move_facts")
+        guess = facts
     return run_fold_grouped(store, feed, mode, chunk_width)

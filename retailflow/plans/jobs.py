@@ -297,7 +297,7 @@ def apply_change_batch(spark: SparkSession, folder: str) -> DataFrame:
     result = BT.apply_batch(store, _changes(spark, folder))
     ledger = write_table(result.ledger, f"{root}/ledger")
     write_table(result.quarantined, f"{root}/quarantine_changes")
-    write_store(BT.store_after(store, result), f"{root}/after")
+    write_store(BT.store_after(store, result), f"{root}/after", only=BT.CHANGED_TABLES)
     return BT.ledger_rows(ledger)
 
 
