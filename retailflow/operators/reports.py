@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retailflow import schemas as S
 from retailflow.functions.lists import ordered_list
+from retailflow.session import stage
 from retailflow.sources.store import Store
 
 
@@ -46,12 +47,12 @@ def _global_rank(df: DataFrame, sort_cols) -> DataFrame:
     the per-partition counts (one small row per partition) give the offsets.
     """
     # The partition ids must be the same for both uses below, so the sorted
-    # rows are checkpointed to the shared checkpoint folder once.
-    with_pid = (
+    # rows are written once under the shared checkpoint folder.
+    with_pid = stage(
         df.repartitionByRange(*sort_cols)
         .sortWithinPartitions(*sort_cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint()
+        .withColumn("_pid", F.spark_partition_id()),
+        "ranked",
     )
     local = with_pid.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*sort_cols))
