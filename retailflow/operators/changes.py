@@ -363,7 +363,11 @@ FOLD_OUTPUT = T.StructType(
 
 FOLD_OUTPUT_EXT = T.StructType(
     FOLD_OUTPUT.fields
-    + [T.StructField("role", T.StringType()), T.StructField("src_found", T.BooleanType())]
+    + [
+        T.StructField("role", T.StringType()),
+        T.StructField("src_found", T.BooleanType()),
+        T.StructField("stock_key", T.LongType()),
+    ]
 )
 
 
@@ -391,7 +395,7 @@ def make_fold(mode: str = PRODUCT_ONLY):
         "dst_stock_before",
         "dst_stock_after",
     )
-    int64_cols = ("seq", "stock_product", "src_order", "src_product", "dst_order", "dst_product")
+    int64_cols = ("seq", "stock_product", "src_order", "src_product", "dst_order", "dst_product", "stock_key")
 
     # Everything the fold uses is defined in here, so it travels to the
     # Python workers with the function; the workers need only pandas.
@@ -631,6 +635,7 @@ def make_fold(mode: str = PRODUCT_ONLY):
                     get_stock(dp) if dst_seen else None,
                     role,
                     src_found,
+                    key,
                 )
                 for name, v in zip(out_columns, row):
                     out[name].append(v)
@@ -748,7 +753,8 @@ def run_fold(
     at both ends, each end using what the other end reported in the
     previous round (the old end: does the line exist, its quantity and
     price; the new end: accepted or why not). Rounds repeat until the facts
-    each end reports equal the facts the other end assumed. Facts about a
+    each end reports equal the facts the other end assumed; a round re-folds
+    only the products at the ends of moves whose facts changed. Facts about a
     change depend only on earlier changes, so such a consistent round is
     the one-by-one result. The first round assumes the stored lines and no
     accepted move. If ``max_rounds`` pass without agreement, the batch is
@@ -763,10 +769,18 @@ def run_fold(
         F.lit(False).alias("g_acc"),
         F.lit(None).cast("string").alias("g_reason"),
     )
+    out = stage(_fold(rows.join(guess, "seq", "left"), mode), "fold_round")
+    ends = rows.where(F.col("role") != "local").select("seq", "stock_key")
     for _ in range(max_rounds):
-        out = stage(_fold(rows.join(guess, "seq", "left"), mode), "fold_round")
         facts = stage(_move_facts(out), "move_facts")
-        if _differences(facts, guess, FACT_COLS).isEmpty():
+        changed = _differences(facts, guess, FACT_COLS).select("seq")
+        if changed.isEmpty():
             return _merge_cross(out).join(feed.select("seq", "ts"), "seq", "left")
+        # Only products at either end of a move whose facts changed can fold
+        # differently; every other product keeps its rows from this round.
+        redo = stage(ends.join(changed, "seq", "left_semi").select("stock_key").distinct(), "refold_keys")
+        again = _fold(rows.join(redo, "stock_key", "left_semi").join(facts, "seq", "left"), mode)
+        kept = out.join(redo, "stock_key", "left_anti")
+        out = stage(kept.unionByName(again), "fold_round")
         guess = facts
     return run_fold_grouped(store, feed, mode, chunk_width)
