@@ -24,6 +24,7 @@ def _expand(text: str) -> str:
     main = "\n".join(body).strip()
     if not ctes:
         return main
+    # A statement may add CTEs of its own by starting with ", name AS (...)".
     return "WITH " + ",\n".join(ctes) + "\n" + main
 
 
