@@ -359,3 +359,17 @@ def stock_movements(product: DataFrame, ledger: DataFrame) -> DataFrame:
     return per.join(opening, "product_id", "left").select(
         "product_id", "opening_stock", *sums, F.col("closing_stock").cast("int").alias("closing_stock")
     )
+
+
+def stock_below_zero(product_after: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Products left with negative stock, with the change that last set their stock.
+
+    Stock only goes below zero through a direct reset to a negative figure
+    or a negative quantity on a line; operators review these by hand.
+    """
+    last = stock_events(ledger).groupBy("product_id").agg(F.max("seq").alias("last_seq"))
+    return (
+        product_after.where(F.col("qty_on_hand") < 0)
+        .join(last, "product_id", "left")
+        .select("product_id", "name", "qty_on_hand", "last_seq")
+    )

@@ -156,3 +156,18 @@ def propagate_renames(stored_buyers: DataFrame, renames: DataFrame) -> DataFrame
         )
         .drop("_new", "_renamed")
     )
+
+
+def total_mismatches(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders whose stored total differs from the exact sum of their line totals.
+
+    A standing reconciliation check: after a load, a backfill or a change
+    batch this list is empty. NULL totals compare as values (an order with
+    no priced line must hold NULL).
+    """
+    sums = order_totals(lines).withColumnRenamed("order_total", "line_sum")
+    return (
+        orders.select("order_id", "customer_id", F.col("order_total").alias("stored_total"))
+        .join(sums, "order_id", "left")
+        .where(~F.col("stored_total").eqNullSafe(F.col("line_sum")))
+    )

@@ -394,3 +394,16 @@ def documents_after_changes(spark: SparkSession, folder: str) -> DataFrame:
 def stock_movements(spark: SparkSession, folder: str) -> DataFrame:
     store, r = _batch(spark, folder)
     return BT.stock_movements(store.product, r.ledger)
+
+
+def total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose total disagrees with their lines once the day's changes are applied."""
+    store, r = _batch(spark, folder)
+    after = BT.store_after(store, r)
+    return RF.total_mismatches(after.orders, after.order_line)
+
+
+def stock_below_zero(spark: SparkSession, folder: str) -> DataFrame:
+    """Products left with negative stock once the day's changes are applied."""
+    store, r = _batch(spark, folder)
+    return BT.stock_below_zero(BT.products_after(store.product, r.ledger, r.feed), r.ledger)

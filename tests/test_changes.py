@@ -242,3 +242,16 @@ def test_exchange_fold_equals_grouped_fold(spark, real_store):
     # With too few rounds to agree, the batch falls back to the grouped fold.
     capped = sorted(map(tuple, CH.run_fold(store, feed, max_rounds=1).collect()), key=repr)
     assert capped == grouped
+
+
+def test_reconciliation_checks(spark, real_store):
+    folder, store = real_store
+    changes = spark.read.parquet(f"{folder}/line_changes.parquet")
+    result = BT.apply_batch(store, changes)
+    after = BT.store_after(store, result)
+    assert RF.total_mismatches(after.orders, after.order_line).count() == 0
+    lines, products, orders = _python_store(store)
+    _, _, _, m_products, _, _ = apply_changes(lines, products, orders, _changes(folder))
+    negative = {p for p, v in m_products.items() if v[2] is not None and v[2] < 0}
+    got = {r.product_id for r in BT.stock_below_zero(after.product, result.ledger).collect()}
+    assert got == negative
