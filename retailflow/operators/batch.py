@@ -199,7 +199,7 @@ def apply_batch(
     shared checkpoint folder, so the fold runs once however many tables are
     derived from it (:func:`store_after` and the views below).
     """
-    deduped = CH.dedupe_changes(changes)
+    deduped = stage(CH.dedupe_changes(changes), "changes")
     quarantined = CH.quarantine_changes(deduped)
     feed = CH.change_feed(deduped)
     ledger = stage(CH.run_fold(store, feed, mode, chunk_width), "ledger")

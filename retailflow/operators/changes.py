@@ -326,11 +326,15 @@ def exchange_rows(inp: DataFrame) -> DataFrame:
     is there stock; take it if accepted). Every other change is ``local`` to
     its product.
     """
-    cross = _cross()
-    local = inp.where(~cross).withColumn("stock_key", F.col("src_product")).withColumn("role", F.lit("local"))
-    out = inp.where(cross).withColumn("stock_key", F.col("src_product")).withColumn("role", F.lit("out"))
-    into = inp.where(cross).withColumn("stock_key", F.col("dst_product")).withColumn("role", F.lit("in"))
-    return local.unionByName(out).unionByName(into)
+    roles = F.when(_cross(), F.array(F.lit("out"), F.lit("in"))).otherwise(F.array(F.lit("local")))
+    return (
+        inp.drop("role", "stock_key")
+        .withColumn("role", F.explode(roles))
+        .withColumn(
+            "stock_key", F.when(F.col("role") == "in", F.col("dst_product")).otherwise(F.col("src_product"))
+        )
+        .select(*FOLD_INPUT_COLS)
+    )
 
 
 # ---------------------------------------------------------------- fold

@@ -277,9 +277,15 @@ def linked_product_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _store_for_changes(spark: SparkSession, folder: str):
-    """The backfilled store with its stored buyers report, described lazily."""
-    store = _backfilled(spark, folder)
-    return store.replace(product_buyers=P.product_buyers(store))
+    """The backfilled store with its stored buyers report, written once.
+
+    A change batch reads the store in many steps (fold input, exchange
+    rounds, refreshes); reading written tables keeps the load from being
+    recomputed in each of them.
+    """
+    store = _written_backfill(spark, folder)
+    buyers = materialize(P.product_buyers(store), f"{store.path}/product_buyers")
+    return store.replace(product_buyers=buyers)
 
 
 def _batch(spark: SparkSession, folder: str, mode: str = CH.PRODUCT_ONLY):
