@@ -778,11 +778,11 @@ def run_fold(
     for _ in range(max_rounds):
         facts = stage(_move_facts(out), "move_facts")
         changed = _differences(facts, guess, FACT_COLS).select("seq")
-        if changed.isEmpty():
-            return _merge_cross(out).join(feed.select("seq", "ts"), "seq", "left")
         # Only products at either end of a move whose facts changed can fold
         # differently; every other product keeps its rows from this round.
         redo = stage(ends.join(changed, "seq", "left_semi").select("stock_key").distinct(), "refold_keys")
+        if redo.isEmpty():
+            return _merge_cross(out).join(feed.select("seq", "ts"), "seq", "left")
         again = _fold(rows.join(redo, "stock_key", "left_semi").join(facts, "seq", "left"), mode)
         kept = out.join(redo, "stock_key", "left_anti")
         out = stage(kept.unionByName(again), "fold_round")
