@@ -28,7 +28,7 @@ def _expand(text: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + main
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """Job name -> DuckDB SQL."""
     if not SQL_DIR.exists():
         return {}

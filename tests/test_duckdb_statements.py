@@ -13,10 +13,10 @@ import pytest
 
 from conftest import data_dir
 from retailflow.plans import jobs
-from retailflow.plans.reference_sql import reference_sql
+from retailflow.plans.statements import duckdb_statements
 
 RAW = ["customer_rows", "product_rows", "order_rows", "unit_rows", "line_changes", "lookup_requests"]
-STATEMENTS = reference_sql()
+STATEMENTS = duckdb_statements()
 
 
 def _normalise(value):
@@ -38,7 +38,7 @@ def _duck(folder: str, sql: str):
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
-def test_job_matches_reference_sql(spark, name, which):
+def test_job_matches_duckdb_statement(spark, name, which):
     folder = data_dir(which)
     df = getattr(jobs, name)(spark, folder)
     got = [tuple(_normalise(v) for v in r) for r in df.collect()]
