@@ -133,5 +133,19 @@ def load_summary(store: Store, quarantine: DataFrame) -> DataFrame:
 
 
 def backfill_store(store: Store, dst: str) -> Store:
-    """Migrate, price lines, total orders and store the purchases report in ``dst``."""
-    return write_store(B.backfill(store), dst)
+    """Migrate, price lines, total orders and store the purchases report in ``dst``.
+
+    The priced lines are written first; totals and the purchases report are
+    then computed from the written lines, so the pricing join runs once.
+    """
+    from retailflow.operators.reports import customer_purchases
+
+    migrated = B.migrate(store)
+    lines = write_table(
+        B.with_line_total(B.fill_unit_prices(migrated.order_line, migrated.product)), f"{dst}/order_line"
+    )
+    orders = write_table(B.fill_order_totals(migrated.orders, lines), f"{dst}/orders")
+    priced = migrated.replace(order_line=lines, orders=orders)
+    priced = write_store(priced, dst, only=("city", "customer", "product"))
+    purchases = write_table(customer_purchases(priced), f"{dst}/customer_purchases")
+    return priced.replace(customer_purchases=purchases, path=dst)
