@@ -171,8 +171,8 @@ def _follow_the_leader(
     return w[:-1], w[-1]
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (its probability) to every row; columns of those names are replaced.
+def identify(docs: DataFrame, model: LanguageModel, language: str = "lang_pred", score: str = "score") -> DataFrame:
+    """Add the language of ``text`` and its probability to every row; columns of those names are replaced.
 
     A text that is NULL or has no letter gets ``und`` and 0.
     """
@@ -182,5 +182,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(text: pa.Array) -> pa.Array:
         return shared.value.predict(text)
 
-    found = docs.withColumn("_found", predict(F.col("text").cast("string")))
-    return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
+    found = predict(F.col("text").cast("string"))
+    kept = [docs[c] for c in docs.columns if c not in (language, score)]
+    named = docs.select(*kept, found.alias("_found"))
+    return named.select(*named.columns[:-1], F.col("_found.lang_pred").alias(language), F.col("_found.score").alias(score))

@@ -205,8 +205,8 @@ def fit(labelled: DataFrame, toxic_rows: int = 3000, clean_rows: int = 9000) ->
     return ToxicityModel(lexicon, np.minimum(weights, 0.999), float(base))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score`` (0 to 1) to every row of ``docs``; a column of that name is replaced.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
+    """Add a score (0 to 1) for ``text`` to every row of ``docs``; a column of that name is replaced.
 
     A NULL text is empty, and an empty text gets the score of one without any insult.
     """
@@ -216,4 +216,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(text: pa.Array) -> pa.Array:
         return shared.value.score(text)
 
-    return docs.withColumn("score", score(F.col("text").cast("string")))
+    return docs.withColumn(column, score(F.col("text").cast("string")))
