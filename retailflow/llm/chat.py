@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.words import in_slices, text_buffer
+from retailflow.llm.words import by_few_rows, in_slices, text_buffer
 
 START, ROLE_END, TURN_END = "<|im_start|>", "\n", "<|im_end|>\n"
 # What follows the first character of <|im_start|>, <|im_end|>, <s>, </s>, [INST] and [/INST].
@@ -89,7 +89,7 @@ def format_turns(conversations: DataFrame, learn_role: str = "assistant") -> Dat
                 {"conv_id": batch["conv_id"], "turn": batch["turn"], "segment": segments, "loss_start": np.where(learnt, start, 0).astype(np.int64), "loss_end": np.where(learnt, start + size, 0).astype(np.int64)}
             )
 
-    rows = conversations.select("conv_id", "turn", "role", "text")
+    rows = by_few_rows(conversations.select("conv_id", "turn", "role", "text"))
     return rows.mapInArrow(run, f"conv_id {types['conv_id']}, turn {types['turn']}, segment string, loss_start long, loss_end long")
 
 

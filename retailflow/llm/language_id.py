@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.words import LOWER, in_slices, text_buffer
+from retailflow.llm.words import LOWER, by_few_rows, in_slices, text_buffer
 
 UNKNOWN = "und"
 PLACES = 1 << 15
@@ -123,7 +123,7 @@ def fit(labelled: DataFrame, sample_rows: int = 3000, epochs: int = 4) -> Langua
     ``sample_rows`` of them, chosen by a hash of the text. Without any row the
     model knows no language and calls every text ``und``.
     """
-    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
+    rows = by_few_rows(labelled.select("text", "lang")).where("text is not null and lang is not null")
     seen = np.zeros(PLACES + 1)
     for place, n in rows.select("text").mapInArrow(_document_frequencies, "place long, n long").groupBy("place").agg(F.sum("n")).collect():
         seen[place] = n
@@ -176,7 +176,7 @@ def identify(docs: DataFrame, model: LanguageModel, language: str = "lang_pred",
 
     A text that is NULL or has no letter gets ``und`` and 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = by_few_rows(docs).sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(text: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from retailflow.llm.words import NOT_WORD, Words, in_slices, split_words
+from retailflow.llm.words import NOT_WORD, Words, by_few_rows, in_slices, split_words
 
 # Phrases that point to a licence, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -150,4 +150,4 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_base long, first_word long, last_word long, "
         "base_labels string, labels string, score double, matches array<struct<label string, word long, words long>>"
     )
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return by_few_rows(docs.select("doc_id", "text")).mapInArrow(run, schema)

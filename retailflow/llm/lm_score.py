@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.words import Words, in_slices, mix, split_words
+from retailflow.llm.words import Words, by_few_rows, in_slices, mix, split_words
 from retailflow.session import stage
 
 # Stands for the end of a text, which counts as a token; no word hashes to it but by chance.
@@ -75,7 +75,7 @@ def score_texts(
     Of all tokens counted, a word needs ``word_share`` to be known to every task,
     ``state_share`` to be a state, and a pair ``pair_share`` to be an arc.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn"))
+    docs = by_few_rows(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn")))
     learn = docs.where("learn").select("text")
     count = lambda f: learn.mapInArrow(_counts_in_task(f), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     counts = stage(count(lambda b: tokens(split_words(b["text"]))[0].view(np.int64)), "word-counts")

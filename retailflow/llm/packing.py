@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.tokenize import read_definition, shared_encoder
-from retailflow.llm.words import in_slices
+from retailflow.llm.words import by_few_rows, in_slices
 from retailflow.session import stage
 
 _MERGED = 1 << 62  # sequence ids of merged leftovers begin here
@@ -148,6 +148,6 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 2048,
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long, is_open boolean, task long"
-    packed = stage(docs.select("doc_id", "text").mapInArrow(run, schema), "packed")
+    packed = stage(by_few_rows(docs.select("doc_id", "text")).mapInArrow(run, schema), "packed")
     groups = packed.where("is_open").groupBy(F.floor(F.col("task") / _TASKS_MERGED))
     return packed.where("not is_open").unionByName(groups.applyInArrow(merge, schema)).drop("is_open", "task")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.components import connected_components
-from retailflow.llm.words import in_slices, shingle_hashes, split_words
+from retailflow.llm.words import by_few_rows, in_slices, shingle_hashes, split_words
 from retailflow.session import stage
 
 _FANOUT = 8
@@ -157,7 +157,7 @@ def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """What group_similar returns, with each row's hash and that of the row that stands for its component."""
     n_bands, rows = bands(percent)
     factors = np.random.default_rng(11).integers(0, 1 << 31, n_bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    docs = docs.select("doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
+    docs = by_few_rows(docs.select("doc_id", "text")).withColumn("row", F.xxhash64("doc_id", "text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

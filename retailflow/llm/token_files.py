@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.llm.tokenize import read_definition, shared_encoder
-from retailflow.llm.words import in_slices
+from retailflow.llm.words import by_few_rows, in_slices
 from retailflow.session import stage
 
 # For each control byte, how many bytes each of its four values has.
@@ -66,7 +66,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             control, data = zip(*coded, strict=True)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n": np.diff(begin), "control": pa.array(control, pa.binary()), "data": pa.array(data, pa.binary())})
 
-    coded = stage(docs.select("doc_id", "text").mapInArrow(to_ids, f"doc_id {id_type}, n long, control binary, data binary"), "token-ids")
+    coded = stage(by_few_rows(docs.select("doc_id", "text")).mapInArrow(to_ids, f"doc_id {id_type}, n long, control binary, data binary"), "token-ids")
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1, np.int64)

@@ -86,7 +86,7 @@ class Encoder:
     tokens inside a text are ordinary text.
     """
 
-    def __init__(self, definition: str, end_id: int, bits: int = 22) -> None:
+    def __init__(self, definition: str, end_id: int, bits: int = 21) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.words import NOT_WORD, Words, in_slices, mix, split_words
+from retailflow.llm.words import NOT_WORD, Words, by_few_rows, in_slices, mix, split_words
 
 # Words of the grammar in English, German, French and Spanish.
 INSULTS = "idiot moron loser scum trash clown stupid pathetic worthless disgusting dumb imbecile"
@@ -175,7 +175,7 @@ def fit(labelled: DataFrame, toxic_rows: int = 3000, clean_rows: int = 9000) ->
     rows without a text or label are left out. Without labels, the word list and
     default weights remain.
     """
-    rows = labelled.select("text", "toxic").where("text is not null and toxic in (0, 1)")
+    rows = by_few_rows(labelled.select("text", "toxic")).where("text is not null and toxic in (0, 1)")
     counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     shares = [min(1, n / max(1, counts.get(y, 0))) for y, n in ((0, clean_rows), (1, toxic_rows))]
     bucket = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
@@ -210,7 +210,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
 
     A NULL text is empty, and an empty text gets the score of one without any insult.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = by_few_rows(docs).sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 # A-Z to a-z; every other byte stays.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -147,7 +148,19 @@ def shingle_hashes(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[n
     return out, begin
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def by_few_rows(docs: DataFrame, most_rows: int = 1000) -> DataFrame:
+    """``docs`` as they are; from now on the session hands Python at most so many rows at once.
+
+    Texts are long, and the usual 10,000 rows of them take much memory on both sides.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark = docs.sparkSession
+    if not 0 < int(spark.conf.get(key)) <= most_rows:
+        spark.conf.set(key, most_rows)
+    return docs
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of limited text size; a longer text stands alone."""
     for batch in batches:
         if not batch.num_rows:
