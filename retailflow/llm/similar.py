@@ -2,7 +2,7 @@
 
 Texts with equal sets collapse into one first. Min-hash bands then say which sets to
 compare: two sets just alike enough share none with a chance below one in 10**8.
-Each set is compared with the first of each band; that joins groups of copies at a
+Each set is compared with one that leads its bands; that joins groups of copies at a
 cost in proportion to their size. Sets of one band that are still apart meet in signature
 trees, whose nodes hold the combined bitmaps and size ranges of the sets below: two
 trees are walked together, and a pair of nodes is left as soon as its bitmaps and sizes
@@ -174,12 +174,12 @@ def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
 
     read = stage(docs.mapInArrow(sketch, f"doc_id {id_type}, row long, n_shingles long, set binary, keys array<long>"), "min-hashes")
 
-    # For each band, its first set and the others; most bands have one set only.
+    # The sets of each band, with its first; most bands have one set only and are left out.
     sets = read.where("set is not null").groupBy("set").agg(F.min("row").alias("row"), F.first("keys").alias("keys"))
     banded = stage(sets.select("set", "row", F.explode("keys").alias("key")), "bands")
     shared = banded.groupBy("key").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last")
     members = stage(banded.join(shared.select("key", "first"), "key"), "shared-bands")
-    pairs = members.where("set != first").select("first", "set").distinct()
+    pairs = members.where("set != first").groupBy("set").agg(F.min("first").alias("first"))
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
@@ -208,11 +208,13 @@ def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
 
     # Bands whose sets aren't all in one component yet.
     grouped = members.select("key", "set").join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn("group_id", F.coalesce("group_id", "set"))
-    apart = grouped.groupBy("key").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"), F.min("set").alias("first")).where("low < high")
-    apart = stage(grouped.join(apart.select("key", "first"), "key").select("set", "first", "group_id").distinct(), "sets-apart")
-    cluster = connected_components(apart.select(F.col("set").alias("a"), F.col("first").alias("b")))
+    apart = grouped.groupBy("key").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high")
+    apart = stage(grouped.join(apart.select("key", "low"), "key").select("set", "group_id", "low").distinct(), "sets-apart")
+    cluster = connected_components(apart.where("group_id != low").select(F.col("group_id").alias("a"), F.col("low").alias("b")).distinct())
     waiting = stage(
-        cluster.select(F.col("node").alias("set"), F.col("group_id").alias("cluster")).join(apart.select("set", "group_id").distinct(), "set").join(values, "set"),
+        apart.select("set", "group_id").distinct()
+        .join(cluster.select(F.col("node").alias("group_id"), F.col("group_id").alias("cluster")), "group_id")
+        .join(values, "set"),
         "clusters",
     )
     links = links.unionByName(_link_clusters(waiting, percent))
