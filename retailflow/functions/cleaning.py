@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from retailflow import schemas as S
 
+# \z is the very end of the text; $ would also match before a final line break.
 # Whole text month/day/year: one or two digit month and day, four digit year.
-DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # A price after '$' and ',' are removed: digits, optionally '.' and one or two digits.
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 # A zip code that lost leading zeros or kept them: one to five ASCII digits.
-ZIP_PATTERN = r"^[0-9]{1,5}$"
+ZIP_PATTERN = r"^[0-9]{1,5}\z"
 
 
 def clean_date(text: Column) -> Column:

@@ -39,6 +39,17 @@ def applied_changes(ledger: DataFrame) -> DataFrame:
     return ledger.where(_accepted())
 
 
+def accepted_product_updates(product: DataFrame, feed: DataFrame) -> DataFrame:
+    """Ledger rows (seq, op, status) of the product updates that apply: those whose product exists.
+
+    Stock plays no part in that, so prices and names need no stock fold.
+    """
+    updates = feed.where(F.col("op") == "product_update").withColumnRenamed("src_product", "product_id")
+    return updates.join(product.select("product_id"), "product_id", "left_semi").select(
+        "seq", "op", F.lit("accepted").alias("status")
+    )
+
+
 # ---------------------------------------------------------------- lines
 
 

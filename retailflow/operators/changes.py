@@ -711,7 +711,6 @@ def run_fold(
     feed: DataFrame,
     mode: str = PRODUCT_ONLY,
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
-    max_rounds: int = 16,
 ) -> DataFrame:
     """The ledger: one row per applicable change, as if applied one by one in seq order.
 
@@ -723,8 +722,8 @@ def run_fold(
     only the products at the ends of moves whose facts changed. Facts about a
     change depend only on earlier changes, so such a consistent round is
     the one-by-one result. The first round assumes the stored lines and no
-    accepted move. If ``max_rounds`` pass without agreement, the batch is
-    folded by linked product groups instead (:func:`run_fold_grouped`).
+    accepted move. Each round settles at least the earliest move that was
+    still open, so the rounds end on their own.
     """
     rows = stage(exchange_rows(fold_input(store, feed, None, chunk_width)), "fold_rows")
     guess = rows.where(F.col("role") == "in").select(
@@ -737,7 +736,7 @@ def run_fold(
     )
     out = stage(_fold(rows.join(guess, "seq", "left"), mode), "fold_round")
     ends = rows.where(F.col("role") != "local").select("seq", "stock_key")
-    for _ in range(max_rounds):
+    while True:
         facts = stage(_move_facts(out), "move_facts")
         changed = _differences(facts, guess, FACT_COLS).select("seq")
         # Only products at either end of a move whose facts changed can fold
@@ -749,4 +748,3 @@ def run_fold(
         kept = out.join(redo, "stock_key", "left_anti")
         out = stage(kept.unionByName(again), "fold_round")
         guess = facts
-    return run_fold_grouped(store, feed, mode, chunk_width)

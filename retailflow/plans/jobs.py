@@ -23,7 +23,7 @@ from retailflow.operators import reports as P
 from retailflow.plans import nightly as N
 from retailflow.session import new_work_dir
 from retailflow.sources import raw as R
-from retailflow.sources.store import export_documents, materialize, read_store, write_store, write_table
+from retailflow.sources.store import export_documents, materialize, write_store, write_table
 
 # ---------------------------------------------------------------- cleaning
 
@@ -168,8 +168,7 @@ def backfill_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_customer_purchases(spark: SparkSession, folder: str) -> DataFrame:
     store = _written_backfill(spark, folder)
-    fresh = materialize(P.customer_purchases(store), f"{store.path}/customer_purchases_rebuilt")
-    return fresh
+    return materialize(P.customer_purchases(store), f"{store.path}/customer_purchases")
 
 
 def materialize_product_buyers(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,11 +192,11 @@ def products_never_sold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return P.control_totals(_backfilled(spark, folder))
+    return P.control_totals(_written_backfill(spark, folder))
 
 
 def over_limit_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return P.over_limit_totals(_backfilled(spark, folder))
+    return P.over_limit_totals(_written_backfill(spark, folder))
 
 
 def customer_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,10 +252,6 @@ def export_customer_documents(spark: SparkSession, folder: str) -> DataFrame:
     return export_documents(D.customer_documents(store), f"{store.path}/export")
 
 
-def reread_store(spark: SparkSession, path: str):
-    return read_store(spark, path)
-
-
 # ---------------------------------------------------------------- changes
 
 
@@ -269,7 +264,9 @@ def dedupe_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return CH.quarantine_changes(CH.dedupe_changes(_changes(spark, folder)))
+    """Changes that can never apply, written with their reason."""
+    refused = CH.quarantine_changes(CH.dedupe_changes(_changes(spark, folder)))
+    return materialize(refused, new_work_dir(spark, "quarantine_changes"))
 
 
 def linked_product_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,8 +350,13 @@ def rejected_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    store, r = _batch(spark, folder)
-    return BT.price_change_log(store.product, r.ledger, r.feed)
+    """Append the feed's price changes to the stored log; rows already there stay as they are."""
+    store = _written_backfill(spark, folder)
+    feed = CH.change_feed(CH.dedupe_changes(_changes(spark, folder)))
+    new = BT.price_change_log(store.product, BT.accepted_product_updates(store.product, feed), feed)
+    path = f"{store.path}/price_change_log"
+    new.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def affected_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,22 +366,30 @@ def affected_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     store, r = _batch(spark, folder)
-    return BT.store_after(store, r).orders.select("order_id", "customer_id", "order_total")
+    after = write_store(BT.store_after(store, r), f"{store.path}-after", only=("orders",))
+    return after.orders.select("order_id", "customer_id", "order_total")
 
 
 def refresh_customer_purchases(spark: SparkSession, folder: str) -> DataFrame:
     store, r = _batch(spark, folder)
-    return BT.store_after(store, r).customer_purchases
+    after = write_store(BT.store_after(store, r), f"{store.path}-after", only=("customer_purchases",))
+    return after.customer_purchases
 
 
 def refresh_product_buyers(spark: SparkSession, folder: str) -> DataFrame:
     store, r = _batch(spark, folder)
-    return BT.store_after(store, r).product_buyers
+    after = write_store(BT.store_after(store, r), f"{store.path}-after", only=("product_buyers",))
+    return after.product_buyers
 
 
 def propagate_renames(spark: SparkSession, folder: str) -> DataFrame:
-    store, r = _batch(spark, folder)
-    return RF.renamed_products(store.product, r.ledger, r.feed)
+    """Carry new product names into the stored buyers report; returns the renamed products."""
+    store = _store_for_changes(spark, folder)
+    feed = CH.change_feed(CH.dedupe_changes(_changes(spark, folder)))
+    renamed = RF.renamed_products(store.product, BT.accepted_product_updates(store.product, feed), feed)
+    renamed = materialize(renamed, f"{store.path}-after/renamed_products")
+    materialize(RF.propagate_renames(store.product_buyers, renamed), f"{store.path}-after/product_buyers")
+    return renamed
 
 
 def products_after_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,19 +121,14 @@ def read_order_units_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_changes_stream(
     spark: SparkSession,
-    folder: str,
-    file_glob: str | None = None,
+    path: str,
     max_files_per_trigger: int | None = None,
 ):
     """The change feed as a stream of Parquet files with the declared schema.
 
-    ``folder`` receives change files; ``file_glob`` limits the stream to
-    file names matching it (for instance ``line_changes.parquet`` in a
-    folder holding other tables too).
+    ``path`` is the folder that receives change files; one with a wildcard may also match a single file.
     """
     reader = spark.readStream.schema(S.LINE_CHANGES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
