@@ -217,7 +217,7 @@ def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
         .join(values, "set"),
         "clusters",
     )
-    links = links.unionByName(_link_clusters(waiting, percent))
+    links = stage(links.unionByName(_link_clusters(waiting, percent)), "all-links")
     component = connected_components(links).select(F.col("node").alias("set"), "group_id")
 
     found = read.select("doc_id", "row", "n_shingles", "set").join(component, "set", "left").withColumn("group_id", F.coalesce("group_id", "set"))
