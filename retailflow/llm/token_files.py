@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from retailflow.llm.tokenize import read_definition, shared_encoder
-from retailflow.llm.words import by_few_rows, in_slices
+from retailflow.llm.words import by_few_rows, in_slices, text_buffer
 from retailflow.session import stage
 
 # For each control byte, how many bytes each of its four values has.
@@ -48,38 +49,46 @@ def decode(control: bytes, data: bytes, n: int) -> np.ndarray:
     return values
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_tokens: int = 1 << 18) -> None:
+def cut_bytes(values: np.ndarray, begin: np.ndarray) -> pa.Array:
+    """The bytes of consecutive runs of ``values``, where run i is ``values[begin[i]:begin[i + 1]]``."""
+    offsets = pa.py_buffer(np.ascontiguousarray(begin * values.itemsize, np.int64))
+    runs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begin) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
+    return runs.cast(pa.binary())
+
+
+def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_bytes: int = 1 << 20) -> None:
     """Encode every text of ``docs`` (doc_id, text), append ``end_id`` to each and write the files.
 
-    NULL texts count as empty. Rows that share a doc_id are all written, ordered by
-    their tokens; NULL ids come first. ``folder`` must not exist yet.
+    NULL texts count as empty. Rows that share a doc_id are all written, equal texts
+    side by side; NULL ids come first. A block is made from up to ``block_bytes`` of
+    ids, or from one longer text. ``folder`` must not exist yet.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(read_definition(tokenizer_file))
+    definition = read_definition(tokenizer_file)
+    shared = spark.sparkContext.broadcast(definition)
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    # Until all ids are counted, each takes as many bytes as the vocabulary needs.
+    plain = np.min_scalar_type(max(end_id, Tokenizer.from_str(definition).get_vocab_size()))
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(shared.value, end_id)
         for batch in in_slices(batches, "text"):
             ids, begin = encoder.encode(batch["text"])
-            coded = [encode(ids[a:b]) for a, b in zip(begin[:-1], begin[1:], strict=True)]
-            control, data = zip(*coded, strict=True)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n": np.diff(begin), "control": pa.array(control, pa.binary()), "data": pa.array(data, pa.binary())})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": cut_bytes(ids.astype(plain), begin)})
 
-    coded = stage(by_few_rows(docs.select("doc_id", "text")).mapInArrow(to_ids, f"doc_id {id_type}, n long, control binary, data binary"), "token-ids")
+    encoded = stage(by_few_rows(docs.select("doc_id", "text")).mapInArrow(to_ids, f"doc_id {id_type}, ids binary"), "token-ids")
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1, np.int64)
         for batch in batches:
-            for row in batch.to_pylist():
-                seen = np.bincount(decode(row["control"], row["data"], row["n"]), minlength=len(counts))
-                seen[: len(counts)] += counts
-                counts = seen
+            seen = np.bincount(text_buffer(batch["ids"])[0].view(plain), minlength=len(counts))
+            seen[: len(counts)] += counts
+            counts = seen
         ids = np.flatnonzero(counts)
         yield pa.record_batch({"id": ids, "n": counts[ids]})
 
     # At most one row for each id of the vocabulary.
-    by_id = coded.select("n", "control", "data").mapInArrow(frequencies, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    by_id = encoded.select("ids").mapInArrow(frequencies, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     by_rank = by_id.sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy(np.int64)
     rank = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
     rank[by_rank] = np.arange(len(by_rank))
@@ -88,31 +97,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     ranks = spark.sparkContext.broadcast(rank)
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, written, size = TaskContext.get().partitionId(), 0, 0
-        ids: list = []
-        held: list[np.ndarray] = []
-
-        def block() -> pa.RecordBatch:
-            values = np.concatenate(held)
-            control, data = encode(values)
-            columns = {"shard": [shard], "start": [written], "doc_ids": pa.array([ids], pa.list_(doc_type)), "lengths": [[len(x) for x in held]]}
-            return pa.record_batch(columns | {"control": pa.array([control], pa.binary()), "data": pa.array([data], pa.binary())})
-
-        for batch in batches:
-            doc_type = batch.schema.field("doc_id").type
-            for row in batch.to_pylist():
-                ids.append(row["doc_id"])
-                held.append(ranks.value[decode(row["control"], row["data"], row["n"])])
-                size += row["n"]
-                if size >= block_tokens:
-                    yield block()
-                    written += size
-                    ids, held, size = [], [], 0
-        if held:
-            yield block()
+        shard, written = TaskContext.get().partitionId(), 0
+        for batch in in_slices(batches, "ids", block_bytes):
+            data, offsets = text_buffer(batch["ids"])
+            ids = data.view(plain)
+            control, data = encode(ranks.value[ids])
+            whole = pa.array([0, batch.num_rows], pa.int32())
+            lengths = pa.array(np.diff(offsets) // plain.itemsize)
+            lists = {"doc_ids": pa.ListArray.from_arrays(whole, batch["doc_id"]), "lengths": pa.ListArray.from_arrays(whole, lengths)}
+            yield pa.record_batch({"shard": [shard], "start": [written], **lists, "control": pa.array([control], pa.binary()), "data": pa.array([data], pa.binary())})
+            written += len(ids)
 
     schema = f"shard long, start long, doc_ids array<{id_type}>, lengths array<long>, control binary, data binary"
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "control", "data")
+    order = ["doc_id", F.xxhash64("ids")]
+    ordered = encoded.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(to_blocks, schema).write.mode("errorifexists").parquet(f"{folder}/blocks")
 
 
@@ -131,18 +129,22 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
                 lengths = row["lengths"].flatten().to_numpy()
-                ids = by_rank.value[decode(row["control"][0].as_py(), row["data"][0].as_py(), int(lengths.sum()))]
-                ends = np.cumsum(lengths)
-                cut = [ids[e - n : e].tobytes() for e, n in zip(ends, lengths, strict=True)]
-                starts = row["start"][0].as_py() + ends - lengths
+                begin = np.concatenate([[0], np.cumsum(lengths)])
+                ids = by_rank.value[decode(row["control"][0].as_py(), row["data"][0].as_py(), int(begin[-1]))]
                 yield pa.record_batch(
-                    {"shard": np.full(len(ends), row["shard"][0].as_py()), "doc_id": row["doc_ids"].flatten(), "start": starts, "n_tokens": lengths, "ids": pa.array(cut, pa.binary())}
+                    {
+                        "shard": np.full(len(lengths), row["shard"][0].as_py()),
+                        "doc_id": row["doc_ids"].flatten(),
+                        "start": row["start"][0].as_py() + begin[:-1],
+                        "n_tokens": lengths,
+                        "ids": cut_bytes(ids, begin),
+                    }
                 )
 
-    # One row for each written file.
+    # One row for each written file: at most as many as the writer's shuffle had partitions.
     sizes = blocks.groupBy("shard").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     read = blocks.mapInArrow(documents, f"shard long, doc_id {id_type}, start long, n_tokens long, ids binary")
-    return read.join(sizes.select("shard", before.alias("before")), "shard").select(
+    return read.join(F.broadcast(sizes.select("shard", before.alias("before"))), "shard").select(
         "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"
     )

@@ -87,8 +87,8 @@ class Words:
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' bytes in one array, and where each text starts and ends in it."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    """All texts' bytes in one array, and where each text starts and ends in it. Also takes binary values."""
+    texts = texts.fill_null("").cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or offsets[-1] == offsets[0]:
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)

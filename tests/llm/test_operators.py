@@ -93,7 +93,7 @@ def test_packing_holds_every_token_once(docs, odd_rows, empty):
 def test_token_files_read_back(docs, odd_rows, empty, scratch, spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    token_files.write_token_files(docs, f"{scratch}/a", path, end_id=0, block_tokens=100)
+    token_files.write_token_files(docs, f"{scratch}/a", path, end_id=0, block_bytes=300)
     rows = sorted(token_files.read_token_files(spark, f"{scratch}/a").collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == sorted((r[0] for r in odd_rows), key=lambda d: -1 if d is None else d)
     assert [r.start for r in rows] == np.cumsum([0, *(r.n_tokens for r in rows)])[:-1].tolist()
