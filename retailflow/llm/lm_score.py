@@ -1,19 +1,21 @@
 """Log-probabilities of texts under a backoff language model of the corpus.
 
 The smoothed model is an automaton. Its root state holds one arc for every word of
-the corpus; each frequent word has a state of its own with arcs for the word pairs
-seen often enough, and a failure arc back to the root that costs the probability
+the corpus; each word also has a state of its own with an arc for every word that
+follows it somewhere, and a failure arc back to the root that costs the probability
 its own arcs leave over. Reading a text from left to right, a token takes the arc
 of the current state, or follows the failure arc and takes the root's.
 
-The word table grows with the corpus and is never gathered anywhere: tasks know
-the frequent words, which are a bounded number because each makes up a fixed share
-of all tokens, and look up all other words by a join.
+All words and word pairs count, so the model grows with the corpus and is never
+gathered anywhere. Texts are cut into chunks instead. Each chunk sends its distinct
+pairs and words with their counts to ranges of hashes, which add them up and answer
+every chunk with the totals of just what it asked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,8 @@ from retailflow.session import stage
 
 # Stands for the end of a text, which counts as a token; no word hashes to it but by chance.
 END = np.uint64(0x5EED0FE2D0FE2D01)
-_FLUSH = 1 << 20
+_PAIR = np.uint64(0x9E3779B97F4A7C15)
+_RANGE_TOKENS = 1 << 22
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -36,34 +39,138 @@ def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def _counts_in_task(keys_of: Callable[[pa.RecordBatch], np.ndarray]):
-    """A function for mapInArrow that counts keys, giving out its sums whenever they grow large."""
+def pack(values: np.ndarray) -> bytes:
+    """Compress the rows of an array; first bytes stand together, then second bytes, and so on."""
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.nbytes // max(1, len(values))).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: type, columns: int = 1) -> np.ndarray:
+    """What ``pack`` was given: one column as a plain array, more as rows."""
+    plain = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    rows = np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(np.dtype(kind).itemsize * columns, -1).T).view(kind)
+    return rows[:, 0] if columns == 1 else rows
+
+
+@dataclass
+class Chunk:
+    """Some texts' tokens as places in ``words``, the sorted hashes of their distinct words.
+
+    ``before`` has the word that each token follows; a text follows an end.
+    """
+
+    words: np.ndarray
+    now: np.ndarray
+    before: np.ndarray
+    first: np.ndarray
+    learn: np.ndarray
+
+    @classmethod
+    def read(cls, row: dict) -> Chunk:
+        words, now = unpack(row["words"].as_py(), np.uint64), unpack(row["tokens"].as_py(), np.int32)
+        sizes = row["sizes"].values.to_numpy()
+        first = np.concatenate([[0], np.cumsum(sizes)])
+        before = np.empty_like(now)
+        before[1:] = now[:-1]
+        before[first[:-1]] = np.searchsorted(words, END)
+        return cls(words, now, before, first, np.repeat(row["learn"].values.to_numpy(zero_copy_only=False), sizes))
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted hashes of the distinct word pairs, and the place of each token's pair in them."""
+        return np.unique(mix(self.words[self.before] * _PAIR + self.words[self.now]), return_inverse=True)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: batch.column(name)[i] for name in batch.schema.names}
+
+
+def _cut(most_tokens: int):
+    """A function for mapInArrow that joins texts to chunks of about so many tokens."""
+
+    def chunk(parts: list) -> pa.RecordBatch:
+        ids, learn, hashes, sizes = zip(*parts, strict=True)
+        words, now = np.unique(np.concatenate(hashes), return_inverse=True)
+        learn, sizes = pa.concat_arrays(learn), np.concatenate(sizes)
+        one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        return pa.record_batch(
+            {
+                "doc_ids": one(pa.concat_arrays(ids)),
+                "learn": one(learn),
+                "sizes": one(pa.array(sizes, pa.int64())),
+                "words": [pack(words)],
+                "tokens": [pack(now.astype(np.int32))],
+                "n_tokens": [int(sizes.sum())],
+                "n_learnt": [int(sizes[learn.to_numpy(zero_copy_only=False)].sum())],
+            }
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        parts, n = [], 0
         for batch in in_slices(batches, "text"):
-            k, c = np.unique(keys_of(batch), return_counts=True)
-            keys, inverse = np.unique(np.concatenate([keys, k]), return_inverse=True)
-            counts = np.bincount(inverse, np.concatenate([counts, c]), len(keys)).astype(np.int64)
-            if len(keys) > _FLUSH:
-                yield pa.record_batch({"key": keys, "n": counts})
-                keys, counts = keys[:0], counts[:0]
-        yield pa.record_batch({"key": keys, "n": counts})
+            hashes, first = tokens(split_words(batch["text"]))
+            parts.append((batch["doc_id"], batch["learn"], hashes, np.diff(first)))
+            n += len(hashes)
+            if n >= most_tokens:
+                yield chunk(parts)
+                parts, n = [], 0
+        if parts:
+            yield chunk(parts)
 
     return run
 
 
-def _position(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each key stands in a sorted table, -1 if it isn't there."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, at, -1)
+def _add_up(chunks: DataFrame, counts_of: Callable[[dict], tuple[np.ndarray, np.ndarray]], columns: int, ranges: int, name: str) -> DataFrame:
+    """Add up what chunks count, and answer each chunk with the totals of its keys.
+
+    ``counts_of`` gives a chunk's sorted keys and a row of ``columns`` counts for each.
+    Returns (chunk, answers, n_new). The answers, in order of the keys, have one more
+    column, which is 1 in just one of the chunks that count a key; n_new is its sum.
+    """
+    borders = (np.arange(1, ranges, dtype=np.uint64)) * np.uint64((1 << 64) // ranges if ranges > 1 else 0)
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            keys, counts = counts_of(row)
+            cuts = [0, *np.searchsorted(keys, borders).tolist(), len(keys)]
+            found = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+            yield pa.record_batch(
+                {
+                    "range": pa.array([k for k, *_ in found], pa.int32()),
+                    "chunk": pa.array([row["chunk"].as_py()] * len(found), pa.int64()),
+                    "keys": pa.array([pack(keys[a:b]) for _, a, b in found], pa.binary()),
+                    "counts": pa.array([pack(counts[a:b]) for _, a, b in found], pa.binary()),
+                }
+            )
+
+    def answer(table: pa.Table) -> pa.Table:
+        keys = [unpack(k.as_py(), np.uint64) for k in table["keys"]]
+        counts = np.concatenate([unpack(c.as_py(), np.int64, columns).reshape(-1, columns) for c in table["counts"]])
+        ends = np.cumsum([len(k) for k in keys])
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        out = np.zeros((len(at), columns + 1), np.int64)
+        for c in range(columns):
+            out[:, c] = np.bincount(at, counts[:, c], len(distinct))[at]
+        counted, one = np.flatnonzero(counts[:, 0]), np.full(len(distinct), -1)
+        one[at[counted]] = counted
+        out[one[one >= 0], -1] = 1
+        parts = np.split(out, ends[:-1])
+        return pa.table(
+            {"chunk": table["chunk"], "range": table["range"], "totals": pa.array(map(pack, parts), pa.binary()), "n_new": pa.array([int(p[:, -1].sum()) for p in parts], pa.int64())}
+        )
 
-def score_texts(
-    docs: DataFrame, word_share: float = 1e-6, state_share: float = 1e-5, pair_share: float = 1e-6, discount: float = 0.75
-) -> DataFrame:
+    asked = chunks.mapInArrow(ask, "range int, chunk long, keys binary, counts binary")
+    answers = asked.groupBy("range").applyInArrow(answer, "chunk long, range int, totals binary, n_new long")
+    listed = F.transform(F.array_sort(F.collect_list(F.struct("range", "totals"))), lambda x: x["totals"])
+    return stage(answers.groupBy("chunk").agg(listed.alias(name), F.sum("n_new").alias("n_new")), name)
+
+
+def _totals(answers: pa.ListScalar, columns: int) -> np.ndarray:
+    return np.concatenate([unpack(x.as_py(), np.int64, columns) for x in answers.values])
+
+
+def score_texts(docs: DataFrame, discount: float = 0.75, chunk_tokens: int = 1 << 21) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text, learn), counting those where learn is true.
 
     Returns one row per input row: doc_id, learn, n_tokens, n_known (tokens seen in
@@ -72,101 +179,63 @@ def score_texts(
     lower-cased; every text ends in one more token. An empty or NULL text has only
     that one. Learning from no text leaves one unseen word with probability one.
 
-    Of all tokens counted, a word needs ``word_share`` to be known to every task,
-    ``state_share`` to be a state, and a pair ``pair_share`` to be an arc.
+    ``chunk_tokens`` says how many tokens a task holds at once; it doesn't change results.
     """
     docs = by_few_rows(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn")))
-    learn = docs.where("learn").select("text")
-    count = lambda f: learn.mapInArrow(_counts_in_task(f), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    counts = stage(count(lambda b: tokens(split_words(b["text"]))[0].view(np.int64)), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    norm = float(np.log10(total + distinct + 1))
-
-    frequent = counts.where(F.col("n") >= word_share * total).toPandas().sort_values("key")
-    word, n_word = frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.float64)
-    is_state = n_word >= state_share * total
-    state = np.where(is_state, np.cumsum(is_state) - 1, -1)
-    n_state = n_word[is_state]
-    width = max(1, len(n_state))
-    shared = docs.sparkSession.sparkContext.broadcast((word, state))
-
-    def pairs(batch: pa.RecordBatch) -> np.ndarray:
-        word, state = shared.value
-        hashes, first = tokens(split_words(batch["text"]))
-        at = _position(word, hashes.view(np.int64))
-        now = np.where(at >= 0, state[at], -1) if len(word) else at
-        before = _before(now, first, _state_after_end(word, state))
-        both = (now >= 0) & (before >= 0)
-        return before[both] * width + now[both]
-
-    arcs = (count(pairs).where(F.col("n") >= pair_share * total) if total else counts.limit(0)).toPandas().sort_values("key")
-    arc, n_arc = arcs["key"].to_numpy(np.int64), arcs["n"].to_numpy(np.float64)
-    source, target = arc // width, arc % width
-    own = np.maximum(n_arc - discount, 0) / np.maximum(n_state[source], 1)
-    left = np.maximum(1 - np.bincount(source, own, width), 1e-12)
-    plain = (n_state + 1) / (total + distinct + 1)
-    # What an arc, or the way back to the root, adds to the root's log-probability of a word.
-    gain = np.log10(own + left[source] * plain[target]) - np.log10(plain[target])
-    model = docs.sparkSession.sparkContext.broadcast((word, np.log10(n_word + 1) - norm, state, arc, gain, np.log10(left)))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    cut = docs.mapInArrow(
+        _cut(chunk_tokens), f"doc_ids array<{id_type}>, learn array<boolean>, sizes array<long>, words binary, tokens binary, n_tokens long, n_learnt long"
+    )
+    chunks = stage(cut.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
+    size, total = chunks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_learnt"), F.lit(0))).first()
+    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // _RANGE_TOKENS)
+
+    def count_pairs(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        chunk = Chunk.read(row)
+        keys, pair = chunk.pairs()
+        return keys, np.bincount(pair[chunk.learn], minlength=len(keys))
+
+    def count_words(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        """How often each word occurs, and how many pairs begin with it that no other chunk reports."""
+        chunk = Chunk.read(row)
+        keys, pair = chunk.pairs()
+        source = np.empty(len(keys), np.int64)
+        source[pair] = chunk.before
+        new = _totals(row["pairs"], 2)[:, 1] > 0
+        counts = [np.bincount(x, minlength=len(chunk.words)) for x in (chunk.now[chunk.learn], source[new])]
+        return chunk.words, np.column_stack(counts)
+
+    text_columns = ["chunk", "learn", "sizes", "words", "tokens"]
+    pairs = _add_up(chunks.select(text_columns), count_pairs, 1, ranges, "pairs").drop("n_new")
+    words = _add_up(chunks.select(text_columns).join(pairs, "chunk"), count_words, 2, ranges, "totals")
+    distinct = words.agg(F.coalesce(F.sum("n_new"), F.lit(0))).first()[0]
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word, log_p, state, arc, gain, back = model.value
-        start = _state_after_end(word, state)
-        for batch in in_slices(batches, "text"):
-            hashes, first = tokens(split_words(batch["text"]))
-            at = _position(word, hashes.view(np.int64))
-            known = at >= 0
-            now, base = np.full(len(at), -1), np.zeros(len(at))
-            now[known], base[known] = state[at[known]], log_p[at[known]]
-            before = _before(now, first, start)
-            taken = np.full(len(at), -1)
-            both = (now >= 0) & (before >= 0)
-            taken[both] = _position(arc, before[both] * width + now[both])
-            more = np.where(before >= 0, back[before], 0.0)
-            more[taken >= 0] = gain[taken[taken >= 0]]
-            sums = lambda x, first=first: np.add.reduceat(x, first[:-1])
-            rare = np.concatenate([[0], np.cumsum(sums((~known).astype(np.int64)))])
-            # Each text's list begins with a value of its own, which carries the text's row through the join.
-            row = batch["row"].to_numpy()
-            looked_up = np.insert(hashes[~known].view(np.int64), rare[:-1], mix(row.view(np.uint64)).view(np.int64))
-            lists = pa.ListArray.from_arrays(pa.array((rare + np.arange(len(rare))).astype(np.int32)), pa.array(looked_up))
+        for row in _rows(batches):
+            chunk = Chunk.read(row)
+            n_word, n_next, _ = _totals(row["totals"], 3).T
+            n_pair = _totals(row["pairs"], 2)[:, 0][chunk.pairs()[1]]
+            plain = ((n_word + 1) / (total + distinct + 1))[chunk.now]
+            n_before = np.maximum(n_word, 1)[chunk.before]
+            own = np.maximum(n_pair - discount, 0) / n_before
+            left = np.where(n_word[chunk.before] > 0, np.maximum(discount * n_next[chunk.before] / n_before, 1e-12), 1.0)
+            sums = lambda x, first=chunk.first: np.add.reduceat(x, first[:-1])
+            base = np.log10(plain)
             yield pa.record_batch(
-                {"row": batch["row"], "doc_id": batch["doc_id"], "learn": batch["learn"], "n_tokens": np.diff(first), "n_known": sums(known.astype(np.int64)), "base": sums(base), "more": sums(more), "words": lists}
+                {
+                    "doc_id": row["doc_ids"].values,
+                    "learn": row["learn"].values,
+                    "n_tokens": np.diff(chunk.first),
+                    "n_known": sums((n_word > 0)[chunk.now].astype(np.int64)),
+                    "train_tokens": np.full(len(chunk.first) - 1, total, np.int64),
+                    "base_score": sums(base),
+                    "score": sums(np.log10(own + left * plain)),
+                }
             )
 
-    read = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        traverse, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, learn boolean, n_tokens long, n_known long, base double, more double, words array<long>"
-    )
-    own_row = lambda c: F.when(F.col("pos") == 0, F.col(c)).alias(c)
-    asked = read.select("row", F.posexplode("words").alias("pos", "key"), *(F.col(c) for c in read.columns[1:-1])).select(
-        "row", "pos", "key", *(own_row(c) for c in read.columns[1:-1])
-    )
-    found = asked.join(counts, "key", "left")
-    rare = F.col("pos") > 0
-    base = F.sum(F.when(rare, F.log10(F.coalesce("n", F.lit(0)) + 1.0) - norm).otherwise(F.col("base")))
     return (
-        found.groupBy("row")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.max("learn").alias("learn"),
-            F.max("n_tokens").alias("n_tokens"),
-            (F.max("n_known") + F.count(F.when(rare, F.col("n")))).alias("n_known"),
-            F.lit(int(total)).cast("long").alias("train_tokens"),
-            base.alias("base_score"),
-            (base + F.max("more")).alias("score"),
-        )
-        .drop("row")
+        chunks.select("doc_ids", *text_columns)
+        .join(pairs, "chunk")
+        .join(words.drop("n_new"), "chunk")
+        .mapInArrow(traverse, f"doc_id {id_type}, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     )
-
-
-def _state_after_end(word: np.ndarray, state: np.ndarray) -> int:
-    at = _position(word, np.array([END]).view(np.int64))[0]
-    return int(state[at]) if at >= 0 else -1
-
-
-def _before(now: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
-    """The state that each token is read in; a text is read from the state after an end."""
-    before = np.empty_like(now)
-    before[1:] = now[:-1]
-    before[first[:-1]] = start
-    return before

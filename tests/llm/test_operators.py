@@ -8,6 +8,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -137,14 +138,31 @@ def test_language_model_scores(spark, docs, odd_rows, empty):
     base = lambda t: sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in tokens(t))
     want = Counter((d, len(tokens(t)), sum(counts[w] > 0 for w in tokens(t)), total, round(base(t), 6)) for d, t, *_ in odd_rows)
     assert Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in got) == want
-    # Few words known everywhere: the others come by a join, with the same result.
-    few = lm_score.score_texts(docs.withColumn("learn", docs.doc_id % 3 != 2), word_share=0.01, state_share=0.02).collect()
+    # Few tokens in a chunk: most totals come from other chunks, with the same result.
+    few = lm_score.score_texts(docs.withColumn("learn", docs.doc_id % 3 != 2), chunk_tokens=50).collect()
     assert Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in few) == want
+    assert Counter((r.doc_id, round(r.score, 6)) for r in few) == Counter((r.doc_id, round(r.score, 6)) for r in got)
     assert all(r.score < 0 for r in got)
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
     assert lm_score.score_texts(empty.selectExpr("*", "true as learn")).count() == 0
 
 
+def test_language_model_keeps_pairs_seen_once(spark):
+    texts = ["common " * 300_000, "quite rare words", "words quite rare", "rare quite unseen"]
+    got = lm_score.score_texts(spark.createDataFrame([(i, t, i < 2) for i, t in enumerate(texts)], "doc_id long, text string, learn boolean"))
+    tokens = [[None, *t.split(), None] for t in texts]  # a text follows an end
+    counts = Counter(w for t in tokens[:2] for w in t[1:])
+    pairs = Counter(p for t in tokens[:2] for p in pairwise(t))
+    follow = Counter(a for a, _ in pairs)
+
+    def p(a, b):
+        plain = (counts[b] + 1) / (counts.total() + len(counts) + 1)
+        return (max(pairs[a, b] - 0.75, 0) + 0.75 * follow[a] * plain) / counts[a] if counts[a] else plain
+
+    want = {i: sum(math.log10(p(a, b)) for a, b in pairwise(t)) for i, t in enumerate(tokens)}
+    assert {r.doc_id: r.score for r in got.collect()} == pytest.approx(want)
+
+
 def test_similar_documents_equal_brute_force(spark, docs, odd_rows, empty):
     r = random.Random(5)
     rows = [(d, t) for d, t, *_ in odd_rows]
