@@ -2,11 +2,11 @@
 
 Texts with equal sets collapse into one first. Min-hash bands then say which sets to
 compare: two sets just alike enough share none with a chance below one in 10**8.
-Each set is compared with one that leads its bands; that joins groups of copies at a
-cost in proportion to their size. Sets of one band that are still apart meet in signature
-trees, whose nodes hold the combined bitmaps and size ranges of the sets below: two
-trees are walked together, and a pair of nodes is left as soon as its bitmaps and sizes
-rule out enough overlap. Exact sets decide about every link.
+Sets that bands connect meet in signature trees, whose nodes hold the combined bitmaps
+and size ranges of the sets below: two trees are walked together, and a pair of nodes is
+left as soon as its bitmaps and sizes rule out enough overlap. Exact overlaps decide about
+every link. Links are counted where they are found, so a group of near copies costs a
+comparison for each pair but no row.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ _FANOUT = 8
 _TILE_SETS, _TILE_BYTES = 1000, 16 << 20  # a side of a tree join at most, but for a single larger set
 _LEAST_MISSED = 1e-8
 _MOST_HASHES = 320
+_COLUMNS = 1 << 15
 
 
 def bands(percent: int) -> tuple[int, int]:
@@ -125,32 +126,51 @@ def candidates(a: SignatureTree, b: SignatureTree, percent: int) -> Iterator[tup
         stack.append((level - 1, x, y))
 
 
-def link(left: list[np.ndarray], right: list[np.ndarray] | None, groups: list, percent: int) -> Iterator[tuple[int, int]]:
-    """Links between two lists of sets, or within the first if there is no second.
-
-    ``groups`` names the group each set (left, then right) is in already. Links within
-    a group, also one that earlier links have joined, are left out.
-    """
+def overlaps(sets: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many values the sets at ``x`` and ``y`` share, for each pair of places."""
+    _, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = counts > 1
+    owner, column = np.repeat(np.arange(len(sets)), list(map(len, sets)))[common[at]], (np.cumsum(common) - 1)[at[common[at]]]
+    both = np.zeros(len(x), np.int64)
+    for start in range(0, int(common.sum()), _COLUMNS):  # a bit for each value that two sets have
+        inside = (column >= start) & (column < start + _COLUMNS)
+        flags = np.zeros((len(sets), min(_COLUMNS, -(-int(common.sum()) // 64) * 64)), bool)
+        flags[owner[inside], column[inside] - start] = True
+        bits = np.packbits(flags, axis=1).view(np.uint64)
+        for i in range(0, len(x), 4096):
+            both[i : i + 4096] += np.bitwise_count(bits[x[i : i + 4096]] & bits[y[i : i + 4096]]).sum(axis=1, dtype=np.int64)
+    return both
+
+
+def link(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """All links between two lists of sets, or within the first if there is no second, as places in both lists joined."""
     every = left + (right or [])
     bits = 1 << min(16, max(10, int(4 * max(map(len, every), default=1)).bit_length()))
     a = SignatureTree(left, bits)
     b = SignatureTree(right, bits) if right is not None else a
-    parent = {g: g for g in groups}
-
-    def find(g: object) -> object:
-        while parent[g] != g:
-            parent[g] = g = parent[parent[g]]
-        return g
-
-    for xs, ys in candidates(a, b, percent):
-        for x, y in zip(xs.tolist(), ys.tolist(), strict=True):
-            if right is None and x >= y:
-                continue
-            i, j = a.order[x], b.order[y] + (len(left) if right is not None else 0)
-            one, other = find(groups[i]), find(groups[j])
-            if one != other and is_alike(every[i], every[j], percent):
-                parent[one] = other
-                yield i, j
+    found = [np.zeros((2, 0), np.int64), *(np.stack(pair) for pair in candidates(a, b, percent))]
+    x, y = np.concatenate(found, axis=1)
+    if right is None:
+        x, y = x[x < y], y[x < y]
+    if not len(x):
+        return x, y
+    x, y = np.array(a.order)[x], np.array(b.order)[y] + (len(left) if right is not None else 0)
+    size, both = np.array(list(map(len, every))), overlaps(every, x, y)
+    alike = 100 * both >= percent * (size[x] + size[y] - both)
+    return x[alike], y[alike]
+
+
+def _first_linked(n: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each of n places, the first that the links (x, y) lead to."""
+    first = np.arange(n)
+    while True:
+        new = first.copy()
+        np.minimum.at(new, x, first[y])
+        np.minimum.at(new, y, first[x])
+        new = new[new]
+        if (new == first).all():
+            return first
+        first = new
 
 
 def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
@@ -175,11 +195,12 @@ def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
     read = stage(docs.mapInArrow(sketch, f"doc_id {id_type}, row long, n_shingles long, set binary, keys array<long>"), "min-hashes")
 
     # The sets of each band, with its first; most bands have one set only and are left out.
-    sets = read.where("set is not null").groupBy("set").agg(F.min("row").alias("row"), F.first("keys").alias("keys"))
+    sets = read.where("set is not null").groupBy("set").agg(F.min("row").alias("row"), F.first("keys").alias("keys"), F.count("*").alias("copies"))
+    sets = stage(sets, "sets")
     banded = stage(sets.select("set", "row", F.explode("keys").alias("key")), "bands")
     shared = banded.groupBy("key").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last")
     members = stage(banded.join(shared.select("key", "first"), "key"), "shared-bands")
-    pairs = members.where("set != first").groupBy("set").agg(F.min("first").alias("first"))
+    cluster = connected_components(members.where("set != first").select(F.col("set").alias("a"), F.col("first").alias("b")))
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
@@ -190,37 +211,18 @@ def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
     texts = docs.select("row", "text").join(needed, "row").select("text")
     values = stage(texts.mapInArrow(exact, "set binary, values binary").dropDuplicates(["set"]), "exact-sets")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = [
-                is_alike(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64), percent)
-                for x, y in zip(batch["x"], batch["y"], strict=True)
-            ]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    both = (
-        pairs.select(F.col("first").alias("a"), F.col("set").alias("b"))
-        .join(values.select(F.col("set").alias("b"), F.col("values").alias("y")), "b")
-        .join(values.select(F.col("set").alias("a"), F.col("values").alias("x")), "a")
-    )
-    links = stage(both.select("a", "b", "x", "y").mapInArrow(compare, "a binary, b binary"), "links")
-    joined = connected_components(links)
-
-    # Bands whose sets aren't all in one component yet.
-    grouped = members.select("key", "set").join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn("group_id", F.coalesce("group_id", "set"))
-    apart = grouped.groupBy("key").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high")
-    apart = stage(grouped.join(apart.select("key", "low"), "key").select("set", "group_id", "low").distinct(), "sets-apart")
-    cluster = connected_components(apart.where("group_id != low").select(F.col("group_id").alias("a"), F.col("low").alias("b")).distinct())
     waiting = stage(
-        apart.select("set", "group_id").distinct()
-        .join(cluster.select(F.col("node").alias("group_id"), F.col("group_id").alias("cluster")), "group_id")
-        .join(values, "set"),
+        values.join(cluster.select(F.col("node").alias("set"), F.col("group_id").alias("cluster")), "set").join(sets.select("set", "copies"), "set"),
         "clusters",
     )
-    links = stage(links.unionByName(_link_clusters(waiting, percent)), "all-links")
-    component = connected_components(links).select(F.col("node").alias("set"), "group_id")
+    links = stage(_link_clusters(waiting, percent), "links")
+    component = connected_components(links.where("a != b")).select(F.col("node").alias("set"), "group_id")
+    others = links.groupBy(F.col("a").alias("set")).agg(F.sum("n").alias("others"))
+    linked = sets.select("set", "copies").join(component, "set", "left").join(others, "set", "left").select(
+        "set", F.coalesce("group_id", "set").alias("group_id"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")
+    )
 
-    found = read.select("doc_id", "row", "n_shingles", "set").join(component, "set", "left").withColumn("group_id", F.coalesce("group_id", "set"))
+    found = read.select("doc_id", "row", "n_shingles", "set").join(linked, "set", "left")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
     firsts = found.where("group_id is not null").groupBy("group_id").agg(first.alias("first"))
     alone = F.col("group_id").isNull()
@@ -228,6 +230,7 @@ def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
         "doc_id",
         "n_shingles",
         F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "row",
         F.when(alone, F.col("row")).otherwise(F.col("first.row")).alias("first_row"),
     )
@@ -237,8 +240,8 @@ def group_similar(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFra
     """Group ``docs`` (doc_id, text) by links between sets of ``width``-word shingles.
 
     Two documents link when their shared shingles are at least ``percent`` % of all they
-    have. Returns one row per input row: doc_id, n_shingles and component_id, the
-    smallest doc_id that links lead to. Words are runs of non-white-space, A-Z
+    have. Returns one row per input row: doc_id, n_shingles, component_id, the smallest
+    doc_id that links lead to, and n_links, the number of other rows it links with. Words are runs of non-white-space, A-Z
     lower-cased; a text with fewer words has one shingle, all of them. A NULL text or
     one without words has none, links with nothing and is a component of its own. NULL
     ids are never the smallest; a component of only such rows has a NULL id.
@@ -257,9 +260,10 @@ def one_of_each(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
 
 
 def _link_clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) within clusters of ``sets`` (cluster, set, group_id, values) between different groups.
+    """Count the links within clusters of ``sets`` (cluster, set, copies, values).
 
-    A large cluster is cut into blocks, and every two blocks meet in a task of their own.
+    Returns (a, b, n): n rows link with set a, and b is a set that those links lead to.
+    A set can have several such rows, which add up. A large cluster is cut into blocks, and every two blocks meet in a task of their own.
     """
     sizes = sets.groupBy("cluster").agg(
         F.greatest(F.ceil(F.count("*") / _TILE_SETS), F.ceil(F.sum(F.length("values")) / _TILE_BYTES)).cast("int").alias("blocks")
@@ -267,7 +271,7 @@ def _link_clusters(sets: DataFrame, percent: int) -> DataFrame:
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     placed = sets.join(sizes, "cluster").withColumn("block", block)
     tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "set", "group_id", "values"
+        "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "set", "copies", "values"
     )
 
     def tile(table: pa.Table) -> pa.Table:
@@ -276,7 +280,12 @@ def _link_clusters(sets: DataFrame, percent: int) -> DataFrame:
         names = table["set"].to_pylist()
         one = table["i"][0].as_py() == table["j"][0].as_py()
         cut = len(values) if one else int(np.searchsorted(table["block"].to_numpy(), table["j"][0].as_py()))
-        found = [] if not cut or (not one and cut == len(values)) else list(link(values[:cut], None if one else values[cut:], table["group_id"].to_pylist(), percent))
-        return pa.table({"a": pa.array([names[i] for i, _ in found], pa.binary()), "b": pa.array([names[j] for _, j in found], pa.binary())})
-
-    return tiles.groupBy("cluster", "i", "j").applyInArrow(tile, "a binary, b binary")
+        x = y = np.zeros(0, np.int64)
+        if cut and (one or cut < len(values)):
+            x, y = link(values[:cut], None if one else values[cut:], percent)
+        copies = table["copies"].to_numpy()
+        n = (np.bincount(x, copies[y], len(values)) + np.bincount(y, copies[x], len(values))).astype(np.int64)
+        first, linked = _first_linked(len(values), x, y), np.flatnonzero(n)
+        return pa.table({"a": pa.array([names[i] for i in linked], pa.binary()), "b": pa.array([names[first[i]] for i in linked], pa.binary()), "n": n[linked]})
+
+    return tiles.groupBy("cluster", "i", "j").applyInArrow(tile, "a binary, b binary, n long")

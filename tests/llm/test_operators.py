@@ -173,14 +173,16 @@ def test_similar_documents_equal_brute_force(spark, docs, odd_rows, empty):
             text[r.randrange(len(text))] = f"new{family}{k}"
     for percent, width in ((90, 3), (80, 5)):
         sets = [shingles(t, width) for _, t in rows]
-        group = list(range(len(rows)))
+        group, links = list(range(len(rows))), [0] * len(rows)
         for i, a in enumerate(sets):
             for j, b in enumerate(sets[:i]):
-                if a and b and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
+                if a and b and 100 * len(a & b) >= percent * len(a | b):
+                    links[i] += 1
+                    links[j] += 1
                     group = [group[j] if g == group[i] else g for g in group]
         first = {g: min((d for (d, _), h in zip(rows, group, strict=True) if h == g and d is not None), default=None) for g in group}
         got = similar.group_similar(spark.createDataFrame(rows, "doc_id long, text string"), percent, width)
-        want = Counter((d, len(s), first[g]) for (d, _), s, g in zip(rows, sets, group, strict=True))
+        want = Counter((d, len(s), first[g], n) for (d, _), s, g, n in zip(rows, sets, group, links, strict=True))
         assert Counter(map(tuple, got.collect())) == want
     kept = similar.one_of_each(docs)  # 11 repeats the text of 6, so it has the same shingles but for those at the seams
     assert kept.columns == docs.columns
