@@ -112,16 +112,17 @@ def _sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text"):
         at, share = zip(*_vectors(batch["text"]), strict=True)
         yield pa.record_batch(
-            {"lang": batch["lang"], "at": pa.array(at, pa.list_(pa.int32())), "share": pa.array(share, pa.list_(pa.float32()))}
+            {"lang": batch["lang"], "hash": batch["hash"], "at": pa.array(at, pa.list_(pa.int32())), "share": pa.array(share, pa.list_(pa.float32()))}
         )
 
 
-def fit(labelled: DataFrame, sample_rows: int = 3000, epochs: int = 4) -> LanguageModel:
+def fit(labelled: DataFrame, texts_per_language: int = 750, epochs: int = 4) -> LanguageModel:
     """Learn from ``labelled`` (text, lang); rows without a language or text are left out.
 
     Document frequencies come from all rows. The regression is fitted on about
-    ``sample_rows`` of them, chosen by a hash of the text. Without any row the
-    model knows no language and calls every text ``und``.
+    ``texts_per_language`` different texts of each language, chosen by a hash, or all
+    if there are fewer; so it knows every language that has a row, however rare.
+    Without any row the model knows no language and calls every text ``und``.
     """
     rows = by_few_rows(labelled.select("text", "lang")).where("text is not null and lang is not null")
     seen = np.zeros(PLACES + 1)
@@ -131,13 +132,19 @@ def fit(labelled: DataFrame, sample_rows: int = 3000, epochs: int = 4) -> Langua
     if not total:
         return LanguageModel(np.zeros((PLACES, 0)), np.zeros(0), [])
     idf = np.log((1 + total) / (1 + seen[:-1])) + 1
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(np.ceil(min(1, sample_rows / total) * (1 << 20)))
-    sample = rows.where(chosen).mapInArrow(_sparse, "lang string, at array<int>, share array<float>").toPandas()
-    sample = sample.iloc[np.random.default_rng(5).permutation(len(sample))] if len(sample) else sample
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    texts = rows.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("texts"))
+    chosen = F.pmod("hash", F.lit(1 << 30)) / (1 << 30) * F.col("texts") < texts_per_language
+    drawn = rows.join(F.broadcast(texts), "lang").where(chosen).dropDuplicates(["lang", "hash"])
+    sample = drawn.select("text", "lang", "hash").mapInArrow(_sparse, "lang string, hash long, at array<int>, share array<float>").toPandas()
+    sample = sample.sort_values(["hash", "lang"], ignore_index=True)
+    sample = sample.iloc[np.random.default_rng(5).permutation(len(sample))]
     languages = sorted(set(sample["lang"]))
     data = [(a, s * idf[a] * _SCALE, languages.index(y)) for a, s, y in zip(sample["at"], sample["share"], sample["lang"], strict=True)]
-    aside = data[::5] if len(data) >= 50 else data
-    weights, bias = _follow_the_leader([d for i, d in enumerate(data) if i % 5 or len(data) < 50], len(languages), epochs)
+    # Every fifth text of a language is kept aside, so one with few texts is learnt from all of them.
+    kept = (sample.groupby("lang").cumcount() % 5 == 4).to_numpy() & (len(data) >= 50)
+    aside = [d for d, k in zip(data, kept, strict=True) if k] or data
+    weights, bias = _follow_the_leader([d for d, k in zip(data, kept, strict=True) if not k], len(languages), epochs)
     logits = np.array([x @ weights[a] + bias for a, x, _ in aside]).reshape(len(aside), len(languages))
     truth = np.array([y for *_, y in aside], int)
     loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean() if len(truth) else 0

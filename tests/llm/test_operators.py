@@ -247,6 +247,15 @@ def test_language_of_held_out_texts(spark, docs, empty):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.fit(empty)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learnt(spark):
+    other, rare = "el ist ung sch wer eit".split(), "qo xy vuj wak".split()
+    rows = [(prose(k, 8, STEMS if k % 2 else other), "ab" if k % 2 else "cd") for k in range(30_000)]
+    rows += [(prose(k, 40, rare), "ef") for k in range(2)]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == ["ab", "cd", "ef"]
+    assert model.predict(pa.array([prose(k, 40, rare) for k in range(50, 70)])).field("lang_pred").to_pylist() == ["ef"] * 20
+
+
 def test_toxicity_of_clauses(spark, docs, empty):
     kinds = lambda t: np.flatnonzero(toxicity.kinds_of_texts(pa.array([t]), toxicity.learn_stems(empty.selectExpr("text", "1 as toxic")))[0]).tolist()
     # Made-up insults and threats, one for each path through the grammar.
