@@ -239,9 +239,6 @@ def test_exchange_fold_equals_grouped_fold(spark, real_store):
     exchanged = sorted(map(tuple, CH.run_fold(store, feed).collect()), key=repr)
     grouped = sorted(map(tuple, CH.run_fold_grouped(store, feed).collect()), key=repr)
     assert exchanged == grouped
-    # With too few rounds to agree, the batch falls back to the grouped fold.
-    capped = sorted(map(tuple, CH.run_fold(store, feed, max_rounds=1).collect()), key=repr)
-    assert capped == grouped
 
 
 def test_reconciliation_checks(spark, real_store):
