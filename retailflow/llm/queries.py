@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import decontaminate, language_id, licenses, lm_score, packing, similar, token_files, toxicity
+from retailflow.llm import alignment, decontaminate, language_id, licenses, lm_score, mixing, packing, similar, token_files, toxicity
 from retailflow.session import new_work_dir
 
 
@@ -89,3 +89,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar.group_similar(documents(spark, folder), percent=90, width=3)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes of each document, sources weighing 3, 1 and 2 in turn."""
+    return mixing.mix_sources(documents(spark, folder), weights=[3, 1, 2], share=1.5, most=2)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens under a byte-level and a sentence-piece vocabulary fit together."""
+    return alignment.align_texts(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
