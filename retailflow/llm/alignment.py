@@ -33,7 +33,8 @@ from retailflow.session import stage
 # Bytes that surely end no white space: printable ASCII, and the second byte of Latin to Arabic letters.
 _PRINTABLE = np.isin(np.arange(256), np.arange(33, 127))
 _TWO_BYTES = np.isin(np.arange(256), np.arange(0xC3, 0xE0))
-_LINKS_AT_ONCE = 1 << 21
+_LINKS_AT_ONCE = 1 << 20
+_PIECES_AT_ONCE = 1 << 13
 
 
 def byte_of_characters() -> dict[str, int]:
@@ -98,7 +99,14 @@ class Aligner:
         self.sizes_a, self.sizes_b = (np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b))
 
     def align(self, pieces: list[bytes]) -> Aligned:
-        """Align pieces that each begin with a space."""
+        """Align pieces that each begin with a space, some thousands at a time, as their encodings take much memory."""
+        parts = [self._align(pieces[i : i + _PIECES_AT_ONCE]) for i in range(0, max(1, len(pieces)), _PIECES_AT_ONCE)]
+        joined = lambda name: np.concatenate([getattr(p, name) for p in parts])
+        first_link = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.first_link) for p in parts]))]).astype(np.int64)
+        groups = [g for p in parts for g in p.groups]
+        return Aligned(*map(joined, ("whole", "n_a", "n_b", "n_groups", "links")), first_link, groups)
+
+    def _align(self, pieces: list[bytes]) -> Aligned:
         texts = [p.decode() for p in pieces]
         a = self.a.encode_batch(texts, add_special_tokens=False)
         b = [x.pieces for x in self.b.encode([t[1:] for t in texts], return_type="proto", num_threads=1)]
@@ -228,7 +236,7 @@ def align_block(ids: pa.Array, texts: pa.Array, aligner: Aligner) -> dict[str, p
     }
 
 
-def align_texts(docs: DataFrame, byte_level_file: str, sentence_piece_file: str, block_bytes: int = 8 << 20) -> DataFrame:
+def align_texts(docs: DataFrame, byte_level_file: str, sentence_piece_file: str, block_bytes: int = 4 << 20) -> DataFrame:
     """Align the tokens of each text of ``docs`` (doc_id, text) under two vocabularies.
 
     Returns one row per input row: doc_id; n_a and n_b, its tokens under each; n_groups,

@@ -66,16 +66,15 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.find_licenses(documents(spark, folder))
 
 
-def labelled_documents(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    """Text and toxicity label of the documents that have one."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
+def toxicity_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are toxic, where that is known."""
+    return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is, learnt from two thirds of the labels."""
     docs, held_out = documents(spark, folder), fold(3) == 1
-    model = toxicity.fit(labelled_documents(docs.where(~held_out), spark, folder))
+    model = toxicity.fit(docs, toxicity_labels(spark, folder).where(~held_out))
     return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

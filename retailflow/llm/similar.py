@@ -28,6 +28,7 @@ _TILE_SETS, _TILE_BYTES = 1000, 16 << 20  # a side of a tree join at most, but f
 _LEAST_MISSED = 1e-8
 _MOST_HASHES = 320
 _COLUMNS = 1 << 15
+_PARTS_OF_A_GROUP = 64
 
 
 def bands(percent: int) -> tuple[int, int]:
@@ -173,6 +174,19 @@ def _first_linked(n: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         first = new
 
 
+def _chain(ties: DataFrame, node: str, others: str) -> DataFrame:
+    """Few edges (a, b) that connect the same nodes as ``ties`` (node, and the list of others it is tied to).
+
+    Each node keeps an edge to the first of its list; the list's neighbours get one edge each,
+    which all nodes with these neighbours share.
+    """
+    sorted_ = ties.select(F.col(node).alias("node"), F.array_sort(F.array_distinct(others)).alias("others"))
+    own = sorted_.select(F.col("node").alias("a"), F.get("others", F.lit(0)).alias("b")).where("a != b")
+    pairs = F.zip_with(F.expr("slice(others, 1, size(others) - 1)"), F.expr("slice(others, 2, size(others) - 1)"), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    between = sorted_.where(F.size("others") > 1).select(F.explode(pairs).alias("pair")).select("pair.a", "pair.b").distinct()
+    return own.unionByName(between)
+
+
 def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """What group_similar returns, with each row's hash and that of the row that stands for its component."""
     n_bands, rows = bands(percent)
@@ -200,7 +214,7 @@ def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
     banded = stage(sets.select("set", "row", F.explode("keys").alias("key")), "bands")
     shared = banded.groupBy("key").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last")
     members = stage(banded.join(shared.select("key", "first"), "key"), "shared-bands")
-    cluster = connected_components(members.where("set != first").select(F.col("set").alias("a"), F.col("first").alias("b")))
+    cluster = connected_components(_chain(members.groupBy("set").agg(F.collect_set("first").alias("firsts")), "set", "firsts"))
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
@@ -216,23 +230,32 @@ def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
         "clusters",
     )
     links = stage(_link_clusters(waiting, percent), "links")
-    component = connected_components(links.where("a != b")).select(F.col("node").alias("set"), "group_id")
-    others = links.groupBy(F.col("a").alias("set")).agg(F.sum("n").alias("others"))
-    linked = sets.select("set", "copies").join(component, "set", "left").join(others, "set", "left").select(
-        "set", F.coalesce("group_id", "set").alias("group_id"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")
-    )
+    ties = links.groupBy(F.col("a").alias("set")).agg(F.sum("n").alias("others"), F.collect_set("b").alias("firsts"))
+    ties = stage(ties, "ties")
+    component = connected_components(_chain(ties, "set", "firsts")).select(F.col("node").alias("set"), "group_id")
 
-    found = read.select("doc_id", "row", "n_shingles", "set").join(linked, "set", "left")
+    # The first row of each group reaches its sets first, which are dealt out evenly, and then the rows by their set.
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
-    firsts = found.where("group_id is not null").groupBy("group_id").agg(first.alias("first"))
-    alone = F.col("group_id").isNull()
-    return found.join(firsts, "group_id", "left").select(
+    linked = (
+        read.where("set is not null").groupBy("set").agg(first.alias("first"), F.count("*").alias("copies"))
+        .join(component, "set", "left").join(ties.select("set", "others"), "set", "left")
+        .select("set", "first", F.coalesce("group_id", "set").alias("group_id"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
+        .withColumn("part", F.pmod(F.xxhash64("set"), F.lit(_PARTS_OF_A_GROUP)))
+    )
+    linked = stage(linked, "linked-sets")
+    parts = linked.groupBy("group_id", "part").agg(F.min("first").alias("first"))
+    firsts = parts.groupBy("group_id").agg(F.min("first").alias("group_first"), F.collect_list("part").alias("parts"))
+    firsts = firsts.select("group_id", "group_first", F.explode("parts").alias("part"))
+    of_set = linked.join(firsts, ["group_id", "part"]).select("set", "n_links", "group_first")
+
+    found, alone = read.select("doc_id", "row", "n_shingles", "set").join(of_set, "set", "left"), F.col("group_first").isNull()
+    return found.select(
         "doc_id",
         "n_shingles",
-        F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("group_first.doc_id")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "row",
-        F.when(alone, F.col("row")).otherwise(F.col("first.row")).alias("first_row"),
+        F.when(alone, F.col("row")).otherwise(F.col("group_first.row")).alias("first_row"),
     )
 
 
@@ -265,13 +288,19 @@ def _link_clusters(sets: DataFrame, percent: int) -> DataFrame:
     Returns (a, b, n): n rows link with set a, and b is a set that those links lead to.
     A set can have several such rows, which add up. A large cluster is cut into blocks, and every two blocks meet in a task of their own.
     """
-    sizes = sets.groupBy("cluster").agg(
+    # Sets link only if the smaller has percent % of the larger one's values, so a range of sizes meets itself and its neighbours.
+    span = F.floor(F.log(F.length("values") / 8) / float(np.log(100 / percent) + 1e-9)).cast("int") if percent < 100 else (F.length("values") / 8).cast("int")
+    ranged = sets.withColumn("span", span)
+    sizes = ranged.groupBy("cluster", "span").agg(
         F.greatest(F.ceil(F.count("*") / _TILE_SETS), F.ceil(F.sum(F.length("values")) / _TILE_BYTES)).cast("int").alias("blocks")
     )
-    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    placed = sets.join(sizes, "cluster").withColumn("block", block)
-    tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "set", "copies", "values"
+    near = sizes.select("cluster", F.explode(F.array(*(F.struct((F.col("span") + k).alias("span"), F.col("span").alias("other_span"), F.col("blocks").alias("other_blocks")) for k in (-1, 0, 1)))).alias("n"))
+    near = near.select("cluster", "n.*").groupBy("cluster", "span").agg(F.collect_list(F.struct("other_span", "other_blocks")).alias("near"))
+    placed = ranged.join(sizes, ["cluster", "span"]).join(near, ["cluster", "span"])
+    block = F.struct("span", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int").alias("part"))
+    others = F.flatten(F.transform("near", lambda n: F.transform(F.sequence(F.lit(0), n["other_blocks"] - 1), lambda k: F.struct(n["other_span"].alias("span"), k.alias("part")))))
+    tiles = placed.withColumn("own", block).withColumn("other", F.explode(others)).select(
+        "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("block"), "set", "copies", "values"
     )
 
     def tile(table: pa.Table) -> pa.Table:
@@ -279,7 +308,7 @@ def _link_clusters(sets: DataFrame, percent: int) -> DataFrame:
         values = [np.frombuffer(v.as_py(), np.uint64) for v in table["values"]]
         names = table["set"].to_pylist()
         one = table["i"][0].as_py() == table["j"][0].as_py()
-        cut = len(values) if one else int(np.searchsorted(table["block"].to_numpy(), table["j"][0].as_py()))
+        cut = len(values) if one else int(np.searchsorted(table["block"].to_numpy(), 1))
         x = y = np.zeros(0, np.int64)
         if cut and (one or cut < len(values)):
             x, y = link(values[:cut], None if one else values[cut:], percent)

@@ -256,17 +256,56 @@ def test_rare_languages_are_learnt(spark):
     assert model.predict(pa.array([prose(k, 40, rare) for k in range(50, 70)])).field("lang_pred").to_pylist() == ["ef"] * 20
 
 
-def test_toxicity_of_clauses(spark, docs, empty):
-    kinds = lambda t: np.flatnonzero(toxicity.kinds_of_texts(pa.array([t]), toxicity.learn_stems(empty.selectExpr("text", "1 as toxic")))[0]).tolist()
-    # Made-up insults and threats, one for each path through the grammar.
-    assert kinds("You idiot") == [0] and kinds("he said idiot") == [1] and kinds("not an idiot") == [2]
-    assert kinds("not now. Idiot") == [0] and kinds("I will kill you") == [4] and kinds("kill time. you") == []
-    rows = [(prose(k, 80) + (f" zuzu{'abcdefgh'[k % 8]} {prose(k, 3)} zuzu{'hgfedcba'[k % 8]}" if k % 5 == 0 else ""), int(k % 5 == 0)) for k in range(600)]
-    rows = [(t.replace("zuzu", "qwert"), y) for t, y in rows]
-    model = toxicity.fit(spark.createDataFrame([*rows[:400], (None, 1), ("x", None)], "text string, toxic int"))
-    got = toxicity.score_toxicity(spark.createDataFrame(rows[400:], "text string, toxic int"), model).collect()
-    assert all((r.score >= 0.7) == (r.toxic == 1) for r in got)
-    assert all(r.score < 0.7 for r in toxicity.score_toxicity(docs, toxicity.fit(empty.selectExpr("text", "1 as toxic"))).collect())
+def kinds_in_plain_steps(symbols: list[int]) -> list[int]:
+    """What each word of a clause is marked with, by looking back from it."""
+    t, out, violent = toxicity, [], False
+    for i, s in enumerate(symbols):
+        before, mark = symbols[:i], 0
+        if s in (t.INSULT, t.DOUBTFUL):
+            mark = (t.INSULTING if s == t.INSULT else t.DOUBTED) | (t.AIMED if t.TARGET in before else 0)
+        elif s == t.TARGET and violent:
+            mark, violent = t.THREATENING, False
+        violent = violent or s == t.VIOLENT
+        if mark:
+            out.append(mark | (t.NEGATED if t.NEGATION in before[-3:] else 0) | (t.REPORTED if t.REPORT in before else 0))
+    return out
+
+
+def test_composed_grammar_equals_plain_steps():
+    r = random.Random(5)
+    for _ in range(3000):
+        symbols = r.choices(toxicity.SYMBOLS, k=r.randint(0, 12))
+        assert [toxicity.GRAMMAR.kinds[k] for k in toxicity.GRAMMAR.read(symbols)] == kinds_in_plain_steps(symbols), symbols
+
+
+def test_toxicity_learns_insults(spark, docs, empty):
+    # Made-up insults that toxic rows have twice.
+    rows = [(k, prose(k, 80) + (f" qwert{'abcdefgh'[k % 8]} {prose(k, 3)} qwert{'hgfedcba'[k % 8]}" if k % 5 == 0 else ""), int(k % 5 == 0)) for k in range(600)]
+    table = spark.createDataFrame([*rows, (None, "no id", 1), (600, None, 1), (601, "x", None)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.drop("toxic"), table.where("doc_id < 400 or doc_id >= 600 or doc_id is null").select("doc_id", "toxic"))
+    got = toxicity.score_toxicity(table.where("doc_id between 400 and 599"), model).collect()
+    assert len(got) == 200 and all((r.score >= 0.7) == (r.toxic == 1) for r in got)
+    untaught = toxicity.fit(empty, empty.selectExpr("doc_id", "1 as toxic"))
+    assert all(r.score < 0.7 for r in toxicity.score_toxicity(docs, untaught).collect())
+
+
+def test_edges_of_a_group_grow_with_its_size(spark):
+    # Made up: n nodes, each tied to some of 40 leaders, as sets are to the first sets of their bands.
+    r = random.Random(4)
+    def edges(n):
+        rows = [(1000 + i, r.sample(range(40), 20)) for i in range(n)]
+        found = similar._chain(spark.createDataFrame(rows, "node long, others array<long>"), "node", "others").collect()
+        parent = list(range(1000 + n))
+        def top(x):
+            while parent[x] != x:
+                x = parent[x]
+            return x
+        for a, b in found:
+            parent[top(a)] = top(b)
+        assert len({top(x) for i, others in rows for x in (i, *others)}) == 1
+        return len(found)
+    small, large = edges(500), edges(2000)
+    assert large <= 2000 + 40 * 40 and small >= 500
 
 
 def test_words_equal_a_plain_split(odd_rows):
