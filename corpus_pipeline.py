@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm import decontaminate, language_id, packing, similar, toxicity
-from retailflow.llm.queries import labelled_documents, tokenizer_file
+from retailflow.llm.queries import tokenizer_file, toxicity_labels
 from retailflow.session import stage
 
 LEAST_CONFIDENCE = 0.4
@@ -19,7 +19,12 @@ TOXIC = 0.7
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter and those whose language is a mere guess."""
+    """Drop documents without a letter and those whose language is a mere guess.
+
+    If no document names its language, nothing can be learnt and all stay.
+    """
+    if docs.where("lang is not null and text is not null").isEmpty():
+        return docs
     found = language_id.identify(docs, language_id.fit(docs), "_language", "_confidence")
     known = (F.col("_language") != language_id.UNKNOWN) & (F.col("_confidence") >= LEAST_CONFIDENCE)
     return found.where(known).select(*docs.columns)
@@ -27,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the clause grammar scores as toxic."""
-    model = toxicity.fit(labelled_documents(docs, spark, folder))
+    model = toxicity.fit(docs, toxicity_labels(spark, folder))
     return toxicity.score_toxicity(docs, model, "_toxic").where(F.col("_toxic") < TOXIC).select(*docs.columns)
 
 
