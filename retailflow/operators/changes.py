@@ -11,18 +11,18 @@ How the work is split:
   DataFrame joins, windows and aggregations.
 * Whether a change is accepted depends on the stock left by every earlier
   accepted change of its product, and on which lines exist at that moment.
-  That part is a sequential fold. Lines of one product and the stock of that
-  product never interact with other products, except when an update moves a
-  line from one product to another; such moves link products into groups
-  (connected components, :func:`linked_product_groups`). The changes are
-  hash-partitioned by that group (``stock_key``) and sorted by (stock_key,
-  seq) within each partition; ``mapInPandas`` then streams each partition
-  through the fold, which keeps state for the current group only. It is the
-  only step in Python.
+  That part is a sequential fold, and the only step in Python. Each product
+  is folded on its own: the changes are hash-partitioned by product, sorted
+  by seq, and streamed through ``mapInPandas``. A busy product is cut into
+  segments where its stock is set directly, as the stock from there on no
+  longer depends on what came before; its segments are folded in parallel.
+* Some facts cross these borders: a line moved to another product, and a
+  line that several segments touch. The folds exchange them in rounds, until
+  what each assumed is what the others found (:func:`run_fold`).
 * Everything the fold needs from the store (does the named line exist, with
   what quantity and price; do the order and products exist; opening stock;
   the product's price at that moment) is attached by joins beforehand, so a
-  group carries only its own changes.
+  fold carries only its own changes.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -333,15 +333,16 @@ FOLD_OUTPUT_EXT = T.StructType(
         T.StructField("role", T.StringType()),
         T.StructField("src_found", T.BooleanType()),
         T.StructField("stock_key", T.LongType()),
+        T.StructField("segment", T.LongType()),
     ]
 )
 
 
 def make_fold(mode: str = PRODUCT_ONLY):
-    """The fold over one partition of changes sorted by (stock_key, seq).
+    """The fold over one partition of changes sorted by (stock_key, segment, seq).
 
     The function receives the partition as a stream of Arrow batches and
-    keeps state only for the current stock key (the lines and stock figures
+    keeps state only for the current stock key and segment (the lines and stock figures
     its changes touched), so memory stays bounded by one group's touched
     lines however large the group. ``mode`` picks how updated lines are
     priced: ``product_only`` reprices only when the product changes and the
@@ -361,7 +362,7 @@ def make_fold(mode: str = PRODUCT_ONLY):
         "dst_stock_before",
         "dst_stock_after",
     )
-    int64_cols = ("seq", "stock_product", "src_order", "src_product", "dst_order", "dst_product", "stock_key")
+    int64_cols = ("seq", "stock_product", "src_order", "src_product", "dst_order", "dst_product", "stock_key", "segment")
 
     # Everything the fold uses is defined in here, so it travels to the
     # Python workers with the function; the workers need only pandas.
@@ -379,7 +380,7 @@ def make_fold(mode: str = PRODUCT_ONLY):
         for pdf in batches:
             n = len(pdf)
             c = {name: ints(pdf[name]) for name in (
-                "stock_key", "seq", "src_order", "src_product", "dst_order", "dst_product",
+                "stock_key", "segment", "seq", "src_order", "src_product", "dst_order", "dst_product",
                 "quantity", "qty_on_hand", "src_line_qty", "dst_line_qty", "src_stock0", "dst_stock0",
                 "g_qty",
             )}
@@ -396,8 +397,8 @@ def make_fold(mode: str = PRODUCT_ONLY):
                 c[name] = [bool(v) for v in pdf[name].tolist()]
             out = {name: [] for name in out_columns}
             for i in range(n):
-                if c["stock_key"][i] != key:
-                    key = c["stock_key"][i]
+                if (c["stock_key"][i], c["segment"][i]) != key:
+                    key = c["stock_key"][i], c["segment"][i]
                     lines, stock = {}, {}
                 op = c["op"][i]
                 sp, dp = c["src_product"][i], c["dst_product"][i]
@@ -424,7 +425,8 @@ def make_fold(mode: str = PRODUCT_ONLY):
                 status, reason = "accepted", None
                 old_q = old_price = new_q = new_price = None
                 movement = moved = None
-                src_before = get_stock(sp) if sp_known else None
+                # What a product update finds doesn't matter to it, and may lie in another segment.
+                src_before = get_stock(sp) if sp_known and op != "product_update" else None
                 dst_before = get_stock(dp) if dp_known else None
                 stock_product = sp
                 role = c["role"][i]
@@ -601,7 +603,7 @@ def make_fold(mode: str = PRODUCT_ONLY):
                     get_stock(dp) if dst_seen else None,
                     role,
                     src_found,
-                    key,
+                    *key,
                 )
                 for name, v in zip(out_columns, row):
                     out[name].append(v)
@@ -636,10 +638,17 @@ class BatchResult:
     deduped: DataFrame
 
 
+# Changes that are folded together, one after the other.
+UNIT = ["stock_key", "segment"]
+FIRST_SEGMENT = -(1 << 63)
+# A product with more changes than this is cut where its stock is set directly.
+SEGMENT_CHANGES = 50_000
+
+
 def _fold(rows: DataFrame, mode: str) -> DataFrame:
     return (
-        rows.repartition("stock_key")
-        .sortWithinPartitions("stock_key", "seq")
+        rows.repartition(*UNIT)
+        .sortWithinPartitions(*UNIT, "seq")
         .mapInPandas(make_fold(mode), FOLD_OUTPUT_EXT)
     )
 
@@ -650,7 +659,7 @@ def run_fold_grouped(store, feed: DataFrame, mode: str = PRODUCT_ONLY, chunk_wid
     Exact and simple, but a group joined by many line moves is one task.
     """
     groups = stage(linked_product_groups(feed), "product_groups")
-    inp = fold_input(store, feed, groups, chunk_width)
+    inp = fold_input(store, feed, groups, chunk_width).withColumn("segment", F.lit(FIRST_SEGMENT))
     for c, t in (("g_found", "boolean"), ("g_qty", "int"), ("g_price", S.PRICE), ("g_acc", "boolean"), ("g_reason", "string")):
         inp = inp.withColumn(c, F.lit(None).cast(t))
     ledger = _fold(inp, mode).select(*FOLD_OUTPUT.fieldNames())
@@ -677,12 +686,85 @@ def _move_facts(out: DataFrame) -> DataFrame:
     )
 
 
-def _differences(a: DataFrame, b: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows whose values differ between two facts tables keyed by seq."""
+def _differences(a: DataFrame, b: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Keys whose values differ between two tables of facts."""
     same = F.lit(True)
     for c in cols:
         same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
-    return a.alias("a").join(b.alias("b"), "seq", "full").where(~same)
+    return a.alias("a").join(b.alias("b"), keys, "full").where(~same).select(*keys)
+
+
+def in_segments(rows: DataFrame, most_changes: int, chunk_width: int) -> tuple[DataFrame, bool]:
+    """Add ``segment`` to fold rows, and say whether any product has several.
+
+    A product with more than ``most_changes`` changes is cut at direct stock
+    settings, at the first in each stretch of its seq range that holds about so
+    many. A segment is named by the seq it begins with.
+    """
+    busy = rows.groupBy("stock_key").agg(F.count("*").alias("n"), F.min("seq").alias("low"), F.max("seq").alias("high"))
+    busy = busy.where(F.col("n") > most_changes)
+    stretch = F.greatest(F.lit(1), F.floor((F.col("high") - F.col("low")) / F.ceil(F.col("n") / most_changes)))
+    resets = rows.where((F.col("op") == "product_update") & F.col("sets_stock") & F.col("src_product_known"))
+    cuts = (
+        resets.join(busy, "stock_key")
+        .groupBy("stock_key", F.floor((F.col("seq") - F.col("low")) / stretch))
+        .agg(F.min("seq").alias("cut"))
+        # The setting itself belongs to the segment that it begins.
+        .select("stock_key", (F.col("cut") - 1).alias("seq"), "cut")
+    )
+    cuts = stage(cuts, "segments")
+    if cuts.isEmpty():
+        return rows.withColumn("segment", F.lit(FIRST_SEGMENT)), False
+    placed = asof_before(rows, cuts, "stock_key", "seq", "cut", "segment", chunk_width).drop("segment_found")
+    return stage(placed.withColumn("segment", F.coalesce("segment", F.lit(FIRST_SEGMENT))), "fold_rows"), True
+
+
+LINE_COLS = ["found", "qty", "price"]
+
+
+def _line_facts(rows: DataFrame, out: DataFrame) -> DataFrame:
+    """What each segment finds of lines that earlier segments of its product changed.
+
+    One row (stock_key, segment, order_id, found, qty, price) for each such line that the segment touches.
+    """
+    own = lambda end: F.col(f"{end}_product") == F.col("stock_key")
+    touched = (
+        rows.where(own("src")).select(*UNIT, F.col("src_order").alias("order_id"))
+        .unionByName(rows.where(own("dst")).select(*UNIT, F.col("dst_order").alias("order_id")))
+        .distinct()
+    )
+    done = out.where(F.col("status") == "accepted")
+    leaves = (F.col("op") == "line_delete") | (F.col("role") == "out") | (
+        (F.col("role") == "local") & (F.col("op") == "line_update") & (F.col("src_order") != F.col("dst_order"))
+    )
+    written = done.where(F.col("op").isin("line_insert", "line_update") & (F.col("role") != "out")).select(
+        *UNIT, F.col("dst_order").alias("order_id"), "seq",
+        F.struct(F.lit(True).alias("found"), F.col("new_quantity").alias("qty"), F.col("new_unit_price").alias("price")).alias("line"),
+    )
+    removed = done.where(leaves).select(
+        *UNIT, F.col("src_order").alias("order_id"), "seq",
+        F.struct(F.lit(False).alias("found"), F.lit(None).cast("int").alias("qty"), F.lit(None).cast(S.PRICE).alias("price")).alias("line"),
+    )
+    left = written.unionByName(removed).groupBy(*UNIT, "order_id").agg(F.max_by("line", "seq").alias("line"))
+    earlier = Window.partitionBy("stock_key", "order_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        touched.join(left, [*UNIT, "order_id"], "left")
+        .withColumn("line", F.last("line", ignorenulls=True).over(earlier))
+        .where(F.col("line").isNotNull())
+        .select(*UNIT, "order_id", "line.*")
+    )
+
+
+def _with_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Replace the stored lines that rows carry by what earlier segments left of them."""
+    for end in ("src", "dst"):
+        left = lines.select(*UNIT, F.col("order_id").alias(f"{end}_order"), F.struct(*LINE_COLS).alias("_line"))
+        rows = rows.join(left, [*UNIT, f"{end}_order"], "left")
+        changed = F.col("_line").isNotNull()
+        rows = rows.withColumns(
+            {f"{end}_line_{c}": F.when(changed, F.col(f"_line.{c}")).otherwise(F.col(f"{end}_line_{c}")) for c in LINE_COLS}
+        ).drop("_line")
+    return rows
 
 
 def _merge_cross(out: DataFrame) -> DataFrame:
@@ -711,21 +793,28 @@ def run_fold(
     feed: DataFrame,
     mode: str = PRODUCT_ONLY,
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    segment_changes: int = SEGMENT_CHANGES,
 ) -> DataFrame:
     """The ledger: one row per applicable change, as if applied one by one in seq order.
 
-    Every product is folded on its own; a move between products is folded
-    at both ends, each end using what the other end reported in the
-    previous round (the old end: does the line exist, its quantity and
-    price; the new end: accepted or why not). Rounds repeat until the facts
-    each end reports equal the facts the other end assumed; a round re-folds
-    only the products at the ends of moves whose facts changed. Facts about a
-    change depend only on earlier changes, so such a consistent round is
-    the one-by-one result. The first round assumes the stored lines and no
-    accepted move. Each round settles at least the earliest move that was
-    still open, so the rounds end on their own.
+    Every product is folded on its own, a busy one in segments
+    (:func:`in_segments`). Two kinds of facts come from other folds:
+
+    * A move between products is folded at both ends. The old end tells the
+      new one whether the line exists, its quantity and price; the new end
+      tells the old one whether it accepted, or why not.
+    * A segment learns from earlier ones of its product what they left of the
+      lines it touches.
+
+    Each fold uses what the others reported in the previous round. Rounds
+    repeat until the reported facts equal the assumed ones; a round folds only
+    those again whose facts changed. Facts depend only on earlier changes, so
+    such a consistent round is the one-by-one result. The first round assumes
+    the stored lines and no accepted move. Each round settles at least the
+    earliest fact that was still open, so the rounds end on their own.
     """
     rows = stage(exchange_rows(fold_input(store, feed, None, chunk_width)), "fold_rows")
+    rows, several = in_segments(rows, segment_changes, chunk_width)
     guess = rows.where(F.col("role") == "in").select(
         "seq",
         F.col("src_line_found").alias("g_found"),
@@ -734,17 +823,22 @@ def run_fold(
         F.lit(False).alias("g_acc"),
         F.lit(None).cast("string").alias("g_reason"),
     )
+    lines = None
     out = stage(_fold(rows.join(guess, "seq", "left"), mode), "fold_round")
-    ends = rows.where(F.col("role") != "local").select("seq", "stock_key")
+    ends = rows.where(F.col("role") != "local").select("seq", *UNIT)
     while True:
         facts = stage(_move_facts(out), "move_facts")
-        changed = _differences(facts, guess, FACT_COLS).select("seq")
-        # Only products at either end of a move whose facts changed can fold
-        # differently; every other product keeps its rows from this round.
-        redo = stage(ends.join(changed, "seq", "left_semi").select("stock_key").distinct(), "refold_keys")
+        redo = ends.join(_differences(facts, guess, ["seq"], FACT_COLS), "seq", "left_semi").select(*UNIT)
+        if several:
+            found = stage(_line_facts(rows, out), "line_facts")
+            known = found.limit(0) if lines is None else lines
+            redo = redo.unionByName(_differences(found, known, [*UNIT, "order_id"], LINE_COLS).select(*UNIT))
+            lines = found
+        redo = stage(redo.distinct(), "refold_keys")
         if redo.isEmpty():
             return _merge_cross(out).join(feed.select("seq", "ts"), "seq", "left")
-        again = _fold(rows.join(redo, "stock_key", "left_semi").join(facts, "seq", "left"), mode)
-        kept = out.join(redo, "stock_key", "left_anti")
+        again = rows.join(redo, UNIT, "left_semi").join(facts, "seq", "left")
+        again = _fold(_with_lines(again, lines) if several else again, mode)
+        kept = out.join(redo, UNIT, "left_anti")
         out = stage(kept.unionByName(again), "fold_round")
         guess = facts

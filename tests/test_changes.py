@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime
+import random
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -241,6 +242,35 @@ def test_exchange_fold_equals_grouped_fold(spark, real_store):
     assert exchanged == grouped
 
 
+def test_busy_product_in_segments(spark, fixture_store):
+    """Made-up changes, half of them to one product, whose stock is set now and then."""
+    r = random.Random(8)
+    rows = []
+    for seq in range(1, 401):
+        p = 2 if r.random() < 0.5 else r.choice([10, 11, 12])
+        order, kind = r.choice([100, 101, 102, 103, 104, 105]), r.random()
+        if kind < 0.12:
+            rows.append(change(seq, "product_update", None, p, qty_on_hand=r.randint(0, 9), set_cols=["qty_on_hand"]))
+        elif kind < 0.5:
+            rows.append(change(seq, "line_insert", order, p, quantity=r.randint(1, 4)))
+        elif kind < 0.65:
+            rows.append(change(seq, "line_delete", order, p))
+        elif kind < 0.8:
+            rows.append(change(seq, "line_update", order, p, quantity=r.randint(1, 6), set_cols=["quantity"]))
+        elif kind < 0.9:
+            rows.append(change(seq, "line_update", order, p, new_order_id=r.choice([100, 102, 104]), set_cols=["order_id"]))
+        else:
+            rows.append(change(seq, "line_update", order, p, new_product_id=r.choice([2, 10, 11]), set_cols=["product_id"]))
+    ledger, *_ = apply_changes(*_python_store(fixture_store), rows)
+    feed = CH.change_feed(spark.createDataFrame(rows, S.LINE_CHANGES))
+    inputs = CH.exchange_rows(CH.fold_input(fixture_store, feed, None, 64))
+    cut, several = CH.in_segments(inputs, 25, 64)
+    sizes = [row["count"] for row in cut.groupBy(*CH.UNIT).count().collect()]
+    assert several and max(sizes) <= 60 < cut.where("stock_key = 2").count()
+    got = CH.run_fold(fixture_store, feed, chunk_width=64, segment_changes=25)
+    assert sorted(map(tuple, BT.ledger_rows(got).collect())) == sorted(ledger)
+
+
 def test_reconciliation_checks(spark, real_store):
     folder, store = real_store
     changes = spark.read.parquet(f"{folder}/line_changes.parquet")
