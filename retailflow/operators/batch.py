@@ -217,18 +217,30 @@ def apply_batch(
     return CH.BatchResult(ledger=ledger, quarantined=quarantined, feed=feed, deduped=deduped)
 
 
-def store_after(store: Store, result: CH.BatchResult, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> Store:
-    """The store after the batch whose ledger is ``result.ledger``."""
+def tables_after(store: Store, result: CH.BatchResult, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> tuple[Store, DataFrame]:
+    """The store after the batch but for its stored reports, and the keys that the batch touches.
+
+    ``price_change_log`` has only the batch's own rows, to append to the stored log.
+    """
     ledger, feed = result.ledger, result.feed
     # The new lines and the touched keys feed every later table; write them once.
     lines = stage(lines_after(store.order_line, ledger), "order_line")
-    product = products_after(store.product, ledger, feed)
     keys = stage(RF.affected_keys(store, ledger, feed, lines), "affected_keys")
-    orders = RF.refresh_order_totals(store.orders, lines, keys)
-    new_log = price_change_log(store.product, ledger, feed, chunk_width)
-    log = new_log if store.price_change_log is None else store.price_change_log.unionByName(new_log)
-    after = store.replace(order_line=lines, product=product, orders=orders, price_change_log=log)
+    after = store.replace(
+        order_line=lines,
+        product=products_after(store.product, ledger, feed),
+        orders=RF.refresh_order_totals(store.orders, lines, keys),
+        price_change_log=price_change_log(store.product, ledger, feed, chunk_width),
+    )
+    return after, keys
+
+
+def store_after(store: Store, result: CH.BatchResult, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> Store:
+    """The store after the batch whose ledger is ``result.ledger``."""
+    after, keys = tables_after(store, result, chunk_width)
     updates = {}
+    if store.price_change_log is not None:
+        updates["price_change_log"] = store.price_change_log.unionByName(after.price_change_log)
     if store.customer_purchases is not None:
         updates["customer_purchases"] = RF.refresh_customer_purchases(after, store.customer_purchases, keys)
     if store.product_buyers is not None:
@@ -384,3 +396,33 @@ def stock_below_zero(product_after: DataFrame, ledger: DataFrame) -> DataFrame:
         .join(last, "product_id", "left")
         .select("product_id", "name", "qty_on_hand", "last_seq")
     )
+
+
+def daily_sales(deduped: DataFrame, quarantined: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per day of the feed: changes accepted and refused, and what the accepted ones add to units and sales.
+
+    A changed line adds what it is now less what it was; a line without a total counts as 0.
+    """
+    number = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    total = lambda end: F.coalesce((F.col(f"{end}_quantity") * F.col(f"{end}_unit_price")).cast(S.TOTAL), F.lit(0).cast(S.TOTAL))
+    accepted = applied_changes(ledger).select(
+        "ts", F.lit(1).alias("accepted"), F.lit(0).alias("refused"),
+        (number("new_quantity") - number("old_quantity")).alias("units"), (total("new") - total("old")).cast(S.TOTAL).alias("sales"),
+    )
+    refused = rejected_changes(deduped, quarantined, ledger).select(
+        "ts", F.lit(0).alias("accepted"), F.lit(1).alias("refused"), F.lit(0).cast("bigint").alias("units"), F.lit(0).cast(S.TOTAL).alias("sales")
+    )
+    return accepted.unionByName(refused).groupBy(F.to_date("ts").alias("day")).agg(
+        F.sum("accepted").alias("accepted"), F.sum("refused").alias("refused"), F.sum("units").alias("units_change"),
+        F.sum("sales").cast("decimal(38,2)").alias("sales_change"),
+    )
+
+
+def unmet_demand(product_after: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Products that were short of stock: changes refused for it, the units they asked for, and the stock left."""
+    short = ledger.where(F.col("reason") == "insufficient_stock")
+    wanted = F.when(F.col("movement") == "transfer", F.col("dst_product")).otherwise(F.col("src_product"))
+    per_product = short.groupBy(wanted.alias("product_id")).agg(
+        F.count("*").alias("refused_changes"), F.sum(F.col("moved").cast("bigint")).alias("refused_units")
+    )
+    return per_product.join(product_after, "product_id", "left").select("product_id", "name", "refused_changes", "refused_units", "qty_on_hand")

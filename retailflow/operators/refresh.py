@@ -101,13 +101,14 @@ def affected_keys(store: Store, ledger: DataFrame, feed: DataFrame, lines_after:
     )
 
 
-def _touched(keys: DataFrame, kind: str, as_col: str) -> DataFrame:
+def touched_keys(keys: DataFrame, kind: str, as_col: str) -> DataFrame:
+    """The touched ids of one kind, in a column of the given name."""
     return keys.where(F.col("kind") == kind).select(F.col("id").alias(as_col))
 
 
 def refresh_order_totals(orders: DataFrame, lines: DataFrame, keys: DataFrame) -> DataFrame:
     """Recompute the totals of touched orders from their lines; others keep theirs."""
-    touched = _touched(keys, "order", "order_id")
+    touched = touched_keys(keys, "order", "order_id")
     fresh = order_totals(lines.join(touched, "order_id", "left_semi")).withColumnRenamed(
         "order_total", "_fresh"
     )
@@ -122,26 +123,36 @@ def refresh_order_totals(orders: DataFrame, lines: DataFrame, keys: DataFrame) -
     )
 
 
+def purchases_of(store: Store, customers: DataFrame) -> DataFrame:
+    """The purchases report of some customers (customer_id) only."""
+    return customer_purchases(
+        store.replace(
+            customer=store.customer.join(customers, "customer_id", "left_semi"),
+            orders=store.orders.join(customers, "customer_id", "left_semi"),
+        )
+    )
+
+
+def buyers_of(store: Store, products: DataFrame) -> DataFrame:
+    """The buyers report of some products (product_id) only."""
+    return product_buyers(
+        store.replace(
+            product=store.product.join(products, "product_id", "left_semi"),
+            order_line=store.order_line.join(products, "product_id", "left_semi"),
+        )
+    )
+
+
 def refresh_customer_purchases(after: Store, stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Replace or add the stored purchases rows of touched customers."""
-    touched = _touched(keys, "customer", "customer_id")
-    part = after.replace(
-        customer=after.customer.join(touched, "customer_id", "left_semi"),
-        orders=after.orders.join(touched, "customer_id", "left_semi"),
-    )
-    fresh = customer_purchases(part)
-    return stored.join(touched, "customer_id", "left_anti").unionByName(fresh)
+    touched = touched_keys(keys, "customer", "customer_id")
+    return stored.join(touched, "customer_id", "left_anti").unionByName(purchases_of(after, touched))
 
 
 def refresh_product_buyers(after: Store, stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Replace or add the stored buyers rows of touched products, old and new."""
-    touched = _touched(keys, "product", "product_id")
-    part = after.replace(
-        product=after.product.join(touched, "product_id", "left_semi"),
-        order_line=after.order_line.join(touched, "product_id", "left_semi"),
-    )
-    fresh = product_buyers(part)
-    return stored.join(touched, "product_id", "left_anti").unionByName(fresh)
+    touched = touched_keys(keys, "product", "product_id")
+    return stored.join(touched, "product_id", "left_anti").unionByName(buyers_of(after, touched))
 
 
 def propagate_renames(stored_buyers: DataFrame, renames: DataFrame) -> DataFrame:

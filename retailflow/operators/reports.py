@@ -240,6 +240,51 @@ def control_totals(store: Store) -> DataFrame:
     return stacked.agg(*aggs)
 
 
+def regional_sales(store: Store) -> DataFrame:
+    """Customers, orders and order totals per zip of the city table, and in one row for everything without such a zip."""
+    zips = store.city.select("zip", F.lit(True).alias("_listed"))
+    located = store.customer.select("customer_id", "zip").join(zips, "zip", "left").select(
+        "customer_id", F.when(F.col("_listed"), F.col("zip")).alias("zip")
+    )
+    customers = located.groupBy("zip").agg(F.count("*").alias("customers"))
+    orders = store.orders.select("customer_id", "order_total").join(located, "customer_id", "left")
+    orders = orders.groupBy("zip").agg(F.count("*").alias("orders"), F.sum("order_total").alias("sales"))
+    columns = {"customers": "bigint", "orders": "bigint", "sales": "decimal(38,2)"}
+    # Every place adds nothing to its own row, so that it has one.
+    places = store.city.select("zip", "city", "state")
+    nowhere = store.city.sparkSession.range(1).select(*(F.lit(None).cast("string").alias(c) for c in places.columns))
+    rows = places.unionByName(nowhere)
+    for part in (customers, orders):
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows.groupBy("zip").agg(
+        F.max("city").alias("city"), F.max("state").alias("state"), *(F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in columns.items())
+    )
+
+
+PAIR_BLOCK = 256
+
+
+def bought_together(order_line: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """Every pair of products that share an order, with the orders that have both and each of them.
+
+    An order with more than ``block`` products is cut into blocks, and each two blocks meet
+    apart from the others, so no task expands a large order alone.
+    """
+    lines = order_line.select("order_id", "product_id")
+    blocks = lines.groupBy("order_id").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")).where("blocks > 1")
+    own = F.pmod(F.xxhash64("product_id"), F.coalesce("blocks", F.lit(1))).cast("int")
+    placed = lines.join(blocks, "order_id", "left").withColumn("own", own).withColumn("last", F.coalesce("blocks", F.lit(1)) - 1)
+    left = placed.select("order_id", F.col("product_id").alias("a"), F.col("own").alias("i"), F.explode(F.sequence("own", "last")).alias("j"))
+    right = placed.select("order_id", F.col("product_id").alias("b"), F.explode(F.sequence(F.lit(0), "own")).alias("i"), F.col("own").alias("j"))
+    met = left.join(right, ["order_id", "i", "j"]).where((F.col("i") < F.col("j")) | (F.col("a") < F.col("b")))
+    pairs = met.groupBy(F.least("a", "b").alias("product_id"), F.greatest("a", "b").alias("other_id")).agg(F.count("*").alias("orders_together"))
+    counts = lines.groupBy("product_id").agg(F.count("*").alias("product_orders"))
+    others = counts.select(F.col("product_id").alias("other_id"), F.col("product_orders").alias("other_orders"))
+    return pairs.join(counts, "product_id").join(others, "other_id").select(
+        "product_id", "other_id", "orders_together", "product_orders", "other_orders"
+    )
+
+
 def over_limit_totals(store: Store) -> DataFrame:
     """Line and order totals above the historical column limits, never cut."""
     lines = store.order_line.where(F.col("line_total") > F.lit(S.LINE_TOTAL_LIMIT).cast(S.TOTAL)).select(

@@ -17,12 +17,14 @@ from retailflow.operators import batch as BT
 from retailflow.operators import changes as CH
 from retailflow.operators import documents as D
 from retailflow.operators import ingest as I
+from retailflow.operators import intake as IN
 from retailflow.operators import integrity as K
 from retailflow.operators import refresh as RF
 from retailflow.operators import reports as P
 from retailflow.plans import nightly as N
-from retailflow.session import new_work_dir
+from retailflow.session import new_work_dir, stage
 from retailflow.sources import raw as R
+from retailflow.sources.buckets import BucketTable
 from retailflow.sources.store import export_documents, materialize, write_store, write_table
 
 # ---------------------------------------------------------------- cleaning
@@ -236,6 +238,14 @@ def find_products(spark: SparkSession, folder: str) -> DataFrame:
     return P.find_products(_loaded(spark, folder).product, R.read_lookup_requests(spark, folder))
 
 
+def regional_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return P.regional_sales(_written_backfill(spark, folder))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return P.bought_together(stage(_loaded(spark, folder).order_line, "order_line"))
+
+
 # ---------------------------------------------------------------- documents
 
 
@@ -252,6 +262,45 @@ def export_customer_documents(spark: SparkSession, folder: str) -> DataFrame:
     return export_documents(D.customer_documents(store), f"{store.path}/export")
 
 
+# ---------------------------------------------------------------- intake
+
+
+def take_orders(spark: SparkSession, folder: str, orders: DataFrame, lines: DataFrame, order: list[str]) -> DataFrame:
+    """Take new orders into the store of ``folder`` and write all it changes; one row per new order."""
+    store = _store_for_changes(spark, folder)
+    intake = IN.take_orders(store, orders, lines, order)
+    after = write_store(intake.after, f"{store.path}-after", only=BT.CHANGED_TABLES)
+    write_table(intake.orders.where("reason is not null"), f"{store.path}-after/refused_orders")
+    write_table(intake.result.ledger.where("status = 'rejected'"), f"{store.path}-after/refused_lines")
+    return IN.taken_orders(intake, after.orders)
+
+
+def update_customers(spark: SparkSession, folder: str, entries: DataFrame) -> DataFrame:
+    """Take customer entries (customer_id, last_name) into the store of ``folder``; returns the stored purchases report."""
+    store = _store_for_changes(spark, folder)
+    after, _ = write_customer_entries(store, entries, f"{store.path}-after")
+    return after.customer_purchases
+
+
+def write_customer_entries(store, entries: DataFrame, path: str):
+    """Write the customers and stored reports that ``entries`` change below ``path``; returns the store and the changed ids.
+
+    Only rows of changed customers, and of products they bought, are computed again.
+    """
+    checked = write_table(IN.check_customer_entries(entries), f"{path}/entries")
+    write_table(checked.where("reason is not null"), f"{path}/refused_entries")
+    customer = write_table(IN.customers_after(store.customer, checked.where("reason is null")), f"{path}/customer")
+    changed = write_table(IN.changed_customers(store.customer, customer), f"{path}/changed_customers")
+    after = store.replace(customer=customer)
+    purchases = BucketTable.create(store.customer_purchases, f"{path}/customer_purchases", "customer_id")
+    buyers = BucketTable.create(store.product_buyers, f"{path}/product_buyers", "product_id")
+    bought = IN.products_bought_by(after, changed)
+    return after.replace(
+        customer_purchases=purchases.replace(changed, RF.purchases_of(after, changed)),
+        product_buyers=buyers.replace(bought, RF.buyers_of(after, bought)),
+    ), changed
+
+
 # ---------------------------------------------------------------- changes
 
 
@@ -364,22 +413,29 @@ def affected_keys(spark: SparkSession, folder: str) -> DataFrame:
     return RF.affected_keys(store, r.ledger, r.feed, BT.lines_after(store.order_line, r.ledger))
 
 
-def refresh_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+def _refreshed(spark: SparkSession, folder: str, table: str, kind: str, key: str, fresh) -> DataFrame:
+    """Apply the changes, then replace the touched rows of one stored table, leaving the files of its other buckets."""
     store, r = _batch(spark, folder)
-    after = write_store(BT.store_after(store, r), f"{store.path}-after", only=("orders",))
-    return after.orders.select("order_id", "customer_id", "order_total")
+    stored = BucketTable.create(getattr(store, table), f"{store.path}-stored/{table}", key)
+    after, keys = BT.tables_after(store, r)
+    touched = RF.touched_keys(keys, kind, key)
+    return stored.replace(touched, fresh(after, touched))
+
+
+def refresh_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Order totals after the changes; only touched orders are written again."""
+    touched_orders = lambda after, touched: after.orders.join(touched, "order_id", "left_semi")
+    return _refreshed(spark, folder, "orders", "order", "order_id", touched_orders).select("order_id", "customer_id", "order_total")
 
 
 def refresh_customer_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    store, r = _batch(spark, folder)
-    after = write_store(BT.store_after(store, r), f"{store.path}-after", only=("customer_purchases",))
-    return after.customer_purchases
+    """The stored purchases report after the changes; only touched customers are written again."""
+    return _refreshed(spark, folder, "customer_purchases", "customer", "customer_id", RF.purchases_of)
 
 
 def refresh_product_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    store, r = _batch(spark, folder)
-    after = write_store(BT.store_after(store, r), f"{store.path}-after", only=("product_buyers",))
-    return after.product_buyers
+    """The stored buyers report after the changes; only touched products are written again."""
+    return _refreshed(spark, folder, "product_buyers", "product", "product_id", RF.buyers_of)
 
 
 def propagate_renames(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,6 +468,16 @@ def stock_movements(spark: SparkSession, folder: str) -> DataFrame:
     return BT.stock_movements(store.product, r.ledger)
 
 
+def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    _, r = _batch(spark, folder)
+    return BT.daily_sales(r.deduped, r.quarantined, r.ledger)
+
+
+def unmet_demand(spark: SparkSession, folder: str) -> DataFrame:
+    store, r = _batch(spark, folder)
+    return BT.unmet_demand(BT.products_after(store.product, r.ledger, r.feed), r.ledger)
+
+
 def total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose total disagrees with their lines once the day's changes are applied."""
     store, r = _batch(spark, folder)

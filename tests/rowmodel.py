@@ -40,7 +40,7 @@ def dedupe(changes: list[dict]) -> list[dict]:
     return [by_seq[s] for s in sorted(by_seq)]
 
 
-def apply_changes(lines, products, orders, changes, mode="product_only"):
+def apply_changes(lines, products, orders, changes, mode="product_only", events=None):
     """Apply changes to copies of the tables.
 
     ``lines``: {(order_id, product_id): (quantity, unit_price)};
@@ -49,6 +49,8 @@ def apply_changes(lines, products, orders, changes, mode="product_only"):
     Returns (ledger, quarantined, lines, products, price_log, renamed)
     where ledger rows are (seq, op, status, reason, stock_after) and
     ``renamed`` maps each renamed product to the name of its last rename.
+    ``events``, a list, gets a dict for each applicable change: what it asked of which stock,
+    the line before and after, and the stock of both its products before and after.
     """
     lines = dict(lines)
     products = {k: list(v) for k, v in products.items()}
@@ -63,6 +65,7 @@ def apply_changes(lines, products, orders, changes, mode="product_only"):
         cols = set(c["set_cols"] or [])
         status, why = "accepted", None
         named = c["product_id"]
+        seen = dict(c, kind=None, moved=None, old=None, new=None, key=None, new_key=None, before={k: v[2] for k, v in products.items()})
         if op == "product_update":
             p = c["product_id"]
             if p not in products:
@@ -80,6 +83,7 @@ def apply_changes(lines, products, orders, changes, mode="product_only"):
                     products[p][0] = c["name"]
                 if "qty_on_hand" in cols:
                     products[p][2] = c["qty_on_hand"]
+                    seen["kind"] = "reset"
         elif op == "line_insert":
             key = (c["order_id"], c["product_id"])
             q = 1 if c["quantity"] is None else c["quantity"]
@@ -90,11 +94,13 @@ def apply_changes(lines, products, orders, changes, mode="product_only"):
                 status, why = "rejected", "unknown_product"
             elif key in lines:
                 status, why = "rejected", "duplicate_key"
-            elif products[p][2] is None or q > products[p][2]:
-                status, why = "rejected", "insufficient_stock"
             else:
-                products[p][2] -= q
-                lines[key] = (q, products[p][1])
+                seen.update(kind="reserve", moved=q, new_key=key)
+                if products[p][2] is None or q > products[p][2]:
+                    status, why = "rejected", "insufficient_stock"
+                else:
+                    products[p][2] -= q
+                    lines[key] = seen["new"] = (q, products[p][1])
         elif op == "line_update":
             key = (c["order_id"], c["product_id"])
             new_o = c["new_order_id"] if "order_id" in cols else c["order_id"]
@@ -116,6 +122,11 @@ def apply_changes(lines, products, orders, changes, mode="product_only"):
                     new_q = old_q
                 p_old, p_new = c["product_id"], new_p
                 product_changes = "product_id" in cols and p_new != p_old
+                seen.update(old=lines[key], key=key, new_key=new_key)
+                if product_changes:
+                    seen.update(kind="transfer", moved=new_q)
+                elif new_q != old_q:
+                    seen.update(kind="adjust", moved=new_q - old_q)
                 if product_changes:
                     have = products[p_new][2]
                     if have is None or new_q > have:
@@ -144,7 +155,7 @@ def apply_changes(lines, products, orders, changes, mode="product_only"):
                     else:
                         price = old_price
                     del lines[key]
-                    lines[new_key] = (new_q, price)
+                    lines[new_key] = seen["new"] = (new_q, price)
                     if "product_id" in cols:
                         named = p_new
         elif op == "line_delete":
@@ -152,10 +163,13 @@ def apply_changes(lines, products, orders, changes, mode="product_only"):
             if key not in lines:
                 status, why = "rejected", "no_match"
             else:
+                seen.update(kind="release", old=lines[key], key=key, moved=lines[key][0])
                 q, _ = lines.pop(key)
                 p = c["product_id"]
                 if products[p][2] is not None:
                     products[p][2] += q
         stock_after = products[named][2] if named in products else None
         ledger.append((seq, op, status, why, stock_after))
+        if events is not None:
+            events.append(dict(seen, status=status, reason=why, after={k: v[2] for k, v in products.items()}))
     return ledger, quarantined, lines, products, log, renamed
