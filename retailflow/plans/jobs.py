@@ -19,6 +19,7 @@ from retailflow.operators import documents as D
 from retailflow.operators import ingest as I
 from retailflow.operators import intake as IN
 from retailflow.operators import integrity as K
+from retailflow.operators import nearest as NT
 from retailflow.operators import refresh as RF
 from retailflow.operators import reports as P
 from retailflow.plans import nightly as N
@@ -246,6 +247,16 @@ def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return P.bought_together(stage(_loaded(spark, folder).order_line, "order_line"))
 
 
+def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup requests without a match, each with the closest stored email or product name."""
+    store, requests = _loaded(spark, folder), R.read_lookup_requests(spark, folder)
+    found = P.find_customers(store.customer, requests).select("request_id").unionByName(P.find_products(store.product, requests).select("request_id"))
+    emails = store.customer.select(F.lit("email").alias("kind"), F.col("email").alias("value"))
+    names = store.product.select(F.lit("product_name").alias("kind"), F.col("name").alias("value"))
+    missed = requests.where(F.col("kind").isin("email", "product_name")).join(found, "request_id", "left_anti")
+    return NT.nearest_texts(missed, emails.unionByName(names))
+
+
 # ---------------------------------------------------------------- documents
 
 

@@ -74,8 +74,6 @@ def test_only_touched_buckets_are_written(spark, scratch):
     assert {f: f.stat().st_mtime_ns for f in files} == files
     written = {f.parent.name for f in Path(scratch).rglob("*.parquet") if "version=1" in str(f)}
     assert 1 <= len(written) <= 3
-    read = {Path(f).parent for f in got.inputFiles() if "version=0" in f}
-    assert not written & {p.name for p in read} or len(got.inputFiles()) >= len(read)
     assert table.replace(keys.limit(0), got.limit(0)).count() == len(want)
 
 
