@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -35,6 +35,7 @@ _PRINTABLE = np.isin(np.arange(256), np.arange(33, 127))
 _TWO_BYTES = np.isin(np.arange(256), np.arange(0xC3, 0xE0))
 _LINKS_AT_ONCE = 1 << 20
 _PIECES_AT_ONCE = 1 << 13
+_PIECES_KNOWN = 1_000_000
 
 
 def byte_of_characters() -> dict[str, int]:
@@ -53,6 +54,7 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     starts = np.zeros(len(data), bool)
     starts[1:] = space[1:] & _PRINTABLE[data[:-1]]
     starts[2:] |= space[2:] & (data[1:-1] >= 128) & _TWO_BYTES[data[:-2]]
+    starts[offsets[1:][np.diff(offsets) > 0] - 1] = False  # a space alone has no word to go with
     starts[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(starts)
 
@@ -73,11 +75,36 @@ class Aligned:
     first_link: np.ndarray
     groups: list[bytes]
 
+    @classmethod
+    def join(cls, parts: list[Aligned]) -> Aligned:
+        joined = lambda name: np.concatenate([getattr(p, name) for p in parts])
+        first_link = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.first_link) for p in parts]))]).astype(np.int64)
+        return cls(*map(joined, ("whole", "n_a", "n_b", "n_groups", "links")), first_link, [g for p in parts for g in p.groups])
+
+    def take(self, at: np.ndarray) -> Aligned:
+        """The pieces at the given places."""
+        n = np.diff(self.first_link)[at]
+        first = np.concatenate([[0], np.cumsum(n)]).astype(np.int64)
+        links = self.links[np.arange(first[-1]) + np.repeat(self.first_link[at] - first[:-1], n)]
+        return Aligned(self.whole[at], self.n_a[at], self.n_b[at], self.n_groups[at], links, first, [self.groups[i] for i in at.tolist()])
+
+
+def _ends_clearly(token: bytes) -> bool:
+    """Whether a token has whole characters only and no white space at its end, which offsets leave out."""
+    try:
+        return not token.decode()[-1:].isspace()
+    except UnicodeDecodeError:
+        return False
 
-def _settle(ends: np.ndarray, sure: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The end of each token: where it isn't sure, that of the next sure one less the bytes in between."""
-    total = np.cumsum(sizes)
-    at = np.flatnonzero(sure)
+
+def _settle(ends: np.ndarray, sure: np.ndarray, sizes: np.ndarray, last: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The end of each token: where it isn't sure, that of the next sure one less the bytes in between.
+
+    The ``last`` token of each piece ends where the piece ``stops``.
+    """
+    ends, sure = ends.copy(), sure.copy()
+    ends[last], sure[last] = stops, True
+    total, at = np.cumsum(sizes), np.flatnonzero(sure)
     next_sure = at[np.searchsorted(at, np.arange(len(ends)))]
     return ends[next_sure] - (total[next_sure] - total)
 
@@ -93,18 +120,37 @@ class Aligner:
         of = byte_of_characters()
         entries = {i: bytes(of.get(c, 63) for c in token) for token, i in self.a.get_vocab().items()}
         self.bytes_a = [entries.get(i, b"") for i in range(max(entries) + 1)]
+        self.clear = np.array(list(map(_ends_clearly, self.bytes_a)))
         self.fallback = np.array([self.b.is_byte(i) for i in range(self.b.get_piece_size())])
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if f else p.replace("▁", " ").encode() for p, f in zip(pieces, self.fallback.tolist(), strict=True)]
+        self.keys, self.places, self.known = np.zeros(0, np.uint64), np.zeros(0, np.int64), None
         self.sizes_a, self.sizes_b = (np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b))
 
     def align(self, pieces: list[bytes]) -> Aligned:
         """Align pieces that each begin with a space, some thousands at a time, as their encodings take much memory."""
         parts = [self._align(pieces[i : i + _PIECES_AT_ONCE]) for i in range(0, max(1, len(pieces)), _PIECES_AT_ONCE)]
-        joined = lambda name: np.concatenate([getattr(p, name) for p in parts])
-        first_link = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.first_link) for p in parts]))]).astype(np.int64)
-        groups = [g for p in parts for g in p.groups]
-        return Aligned(*map(joined, ("whole", "n_a", "n_b", "n_groups", "links")), first_link, groups)
+        return Aligned.join(parts)
+
+    def recall(self, keys: np.ndarray, piece: Callable[[int], bytes]) -> Aligned:
+        """Align the pieces of sorted, distinct ``keys``, of which ``piece`` gives the bytes.
+
+        Pieces met before are remembered, up to a number; then only those of the last call are kept.
+        """
+        at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
+        old = self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        new = np.flatnonzero(~old)
+        joined = Aligned.join([self.known, self.align([piece(i) for i in new.tolist()])]) if self.known else self.align([piece(i) for i in new.tolist()])
+        place = np.empty(len(keys), np.int64)
+        place[old], place[new] = self.places[at[old]], np.arange(len(new)) + len(self.keys)
+        found = joined.take(place)
+        if len(self.keys) + len(new) > _PIECES_KNOWN:
+            self.keys, self.places, self.known = keys, np.arange(len(keys)), found
+        else:
+            every, places = np.concatenate([self.keys, keys[new]]), np.concatenate([self.places, place[new]])
+            order = np.argsort(every)
+            self.keys, self.places, self.known = every[order], places[order], joined
+        return found
 
     def _align(self, pieces: list[bytes]) -> Aligned:
         texts = [p.decode() for p in pieces]
@@ -127,14 +173,10 @@ class Aligner:
         ends = np.fromiter((end for i in kept for _, end in a[i].offsets), np.int64)
         of_piece = np.repeat(np.arange(len(kept)), n_a[kept])
         ends = characters[np.searchsorted(characters, start[of_piece]) + ends]
-        sure = np.append(ends[1:] != ends[:-1], True)
-        ends_a = _settle(ends, sure, self.sizes_a[flat_a])
+        ends_a = _settle(ends, self.clear[flat_a], self.sizes_a[flat_a], np.cumsum(n_a[kept]) - 1, start[1:])
         of_piece = np.repeat(np.arange(len(kept)), n_b[kept])
         ends = np.fromiter((p.end for i in kept for p in b[i]), np.int64) + start[of_piece] + 1
-        last = np.zeros(len(ends), bool)
-        last[np.cumsum(n_b[kept]) - 1] = True
-        ends = np.where(last, start[of_piece + 1], ends)
-        ends_b = _settle(ends, ~self.fallback[flat_b] | last, self.sizes_b[flat_b])
+        ends_b = _settle(ends, ~self.fallback[flat_b], self.sizes_b[flat_b], np.cumsum(n_b[kept]) - 1, start[1:])
 
         common = np.intersect1d(ends_a, ends_b)
         before = np.concatenate([[0], ends_a[:-1]])
@@ -201,9 +243,9 @@ def align_block(ids: pa.Array, texts: pa.Array, aligner: Aligner) -> dict[str, p
     texts = pc.if_else(full, pc.binary_join_element_wise(" ", texts, ""), "")
     data, offsets = text_buffer(texts)
     starts = cut_pieces(data, offsets)
-    ends = np.append(starts[1:], len(data))
-    _, first, at = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-    found = aligner.align([data[a:b].tobytes() for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)])
+    ends = np.append(starts, len(data))[1:]
+    keys, first, at = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+    found = aligner.recall(keys, lambda i: data[starts[first[i]] : ends[first[i]]].tobytes())
     begin = np.searchsorted(starts, offsets)
     text_of = np.repeat(np.arange(len(texts)), np.diff(begin))
     bad = np.bincount(text_of, ~found.whole[at], len(texts)) > 0
