@@ -18,6 +18,7 @@ from retailflow.operators import changes as CH
 from retailflow.operators import refresh as RF
 from retailflow.operators.backfill import with_line_total
 from retailflow.session import stage
+from retailflow.sources.layers import as_layer, put_over
 from retailflow.sources.store import Store
 
 # Tables a change batch rewrites; city and customer never change.
@@ -30,6 +31,15 @@ CHANGED_TABLES = (
     "product_buyers",
 )
 
+# The key of each changed table; the price log has none, as it only grows.
+TABLE_KEYS = {
+    "order_line": ["order_id", "product_id"],
+    "product": ["product_id"],
+    "orders": ["order_id"],
+    "customer_purchases": ["customer_id"],
+    "product_buyers": ["product_id"],
+}
+
 
 def _accepted():
     return F.col("status") == "accepted"
@@ -78,20 +88,26 @@ def line_events(ledger: DataFrame) -> DataFrame:
     return writes.unionByName(removes)
 
 
-def lines_after(order_line: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The order lines once all accepted changes are applied, with line totals."""
+def changed_lines(ledger: DataFrame) -> DataFrame:
+    """What accepted changes leave of each order line they touch; ``removed`` marks those that are gone."""
     last = (
         line_events(ledger)
         .groupBy("order_id", "product_id")
         .agg(F.max_by(F.struct("present", "quantity", "unit_price"), "seq").alias("_l"))
     )
-    untouched = order_line.select("order_id", "product_id", "quantity", "unit_price").join(
-        last.select("order_id", "product_id"), ["order_id", "product_id"], "left_anti"
-    )
-    written = last.where(F.col("_l.present")).select(
-        "order_id", "product_id", F.col("_l.quantity").alias("quantity"), F.col("_l.unit_price").alias("unit_price")
+    return with_line_total(
+        last.select("order_id", "product_id", "_l.quantity", "_l.unit_price", (~F.col("_l.present")).alias("removed"))
     )
-    return with_line_total(untouched.unionByName(written))
+
+
+def lines_after(order_line: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The order lines once all accepted changes are applied, with line totals."""
+    return _lines_with(order_line, changed_lines(ledger))
+
+
+def _lines_with(order_line: DataFrame, changed: DataFrame) -> DataFrame:
+    lines = with_line_total(order_line.select("order_id", "product_id", "quantity", "unit_price"))
+    return put_over(lines, changed, TABLE_KEYS["order_line"])
 
 
 # ---------------------------------------------------------------- products
@@ -223,8 +239,8 @@ def tables_after(store: Store, result: CH.BatchResult, chunk_width: int = DEFAUL
     ``price_change_log`` has only the batch's own rows, to append to the stored log.
     """
     ledger, feed = result.ledger, result.feed
-    # The new lines and the touched keys feed every later table; write them once.
-    lines = stage(lines_after(store.order_line, ledger), "order_line")
+    # The changed lines and the touched keys feed every later table; write them once.
+    lines = _lines_with(store.order_line, stage(changed_lines(ledger), "changed-lines"))
     keys = stage(RF.affected_keys(store, ledger, feed, lines), "affected_keys")
     after = store.replace(
         order_line=lines,
@@ -248,6 +264,25 @@ def store_after(store: Store, result: CH.BatchResult, chunk_width: int = DEFAULT
     return after.replace(**updates)
 
 
+def changed_rows(store: Store, result: CH.BatchResult, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> dict[str, DataFrame]:
+    """What the batch leaves of the rows it touches, as a layer for each changed table with a key.
+
+    ``price_change_log`` has the batch's new entries. ``store`` must have its stored reports.
+    """
+    after, keys = tables_after(store, result, chunk_width)
+    orders, customers, bought = (RF.touched_keys(keys, kind, f"{kind}_id") for kind in ("order", "customer", "product"))
+    stocked, assigned = stock_events(result.ledger), product_assignments(result.ledger, result.feed)
+    products = stocked.select("product_id").unionByName(assigned.select("product_id")).distinct()
+    return {
+        "order_line": changed_lines(result.ledger),
+        "product": as_layer(products, after.product.join(products, "product_id", "left_semi")),
+        "orders": as_layer(orders, after.orders.join(orders, "order_id", "left_semi")),
+        "price_change_log": after.price_change_log,
+        "customer_purchases": as_layer(customers, RF.purchases_of(after, customers)),
+        "product_buyers": as_layer(bought, RF.buyers_of(after, bought)),
+    }
+
+
 # ---------------------------------------------------------------- views of the ledger
 
 
