@@ -35,6 +35,7 @@ _PRINTABLE = np.isin(np.arange(256), np.arange(33, 127))
 _TWO_BYTES = np.isin(np.arange(256), np.arange(0xC3, 0xE0))
 _LINKS_AT_ONCE = 1 << 20
 _PIECES_AT_ONCE = 1 << 13
+_PIECES_TOGETHER = 64
 _PIECES_KNOWN = 1_000_000
 
 
@@ -125,6 +126,7 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if f else p.replace("▁", " ").encode() for p, f in zip(pieces, self.fallback.tolist(), strict=True)]
         self.keys, self.places, self.known = np.zeros(0, np.uint64), np.zeros(0, np.int64), None
+        self.words = [f"{i}{mark}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in ",|;"]
         self.sizes_a, self.sizes_b = (np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b))
 
     def align(self, pieces: list[bytes]) -> Aligned:
@@ -152,59 +154,78 @@ class Aligner:
             self.keys, self.places, self.known = every[order], places[order], joined
         return found
 
+    def _encode(self, pieces: list[bytes], texts: list[tuple[int, int]]) -> Iterator[tuple]:
+        """Encode runs of pieces as one text each: its run, ids and ends under both vocabularies, and whether they give it back.
+
+        If they don't, its pieces are encoded one by one.
+        """
+        data = [b"".join(pieces[i:j]) for i, j in texts]
+        strings = [x.decode() for x in data]
+        found_a = self.a.encode_batch(strings, add_special_tokens=False)
+        found_b = self.b.encode([t[1:] for t in strings], return_type="proto", num_threads=1)
+        for (i, j), text, a, b in zip(texts, data, found_a, found_b, strict=True):
+            spans = b.pieces
+            ids_a, ids_b = a.ids, [p.id for p in spans]
+            whole = b"".join([self.bytes_a[k] for k in ids_a]) == text and b"".join([self.bytes_b[k] for k in ids_b]) == text
+            if whole or j == i + 1:
+                yield i, j, ids_a, [end for _, end in a.offsets], ids_b, [p.end for p in spans], whole
+            else:
+                yield from self._encode(pieces, [(k, k + 1) for k in range(i, j)])
+
     def _align(self, pieces: list[bytes]) -> Aligned:
-        texts = [p.decode() for p in pieces]
-        a = self.a.encode_batch(texts, add_special_tokens=False)
-        b = [x.pieces for x in self.b.encode([t[1:] for t in texts], return_type="proto", num_threads=1)]
-        ids_a, ids_b = [e.ids for e in a], [[p.id for p in x] for x in b]
-        joined = lambda ids, entries: b"".join([entries[i] for i in ids])
-        whole = np.array([joined(x, self.bytes_a) == p and joined(y, self.bytes_b) == p for x, y, p in zip(ids_a, ids_b, pieces, strict=True)], bool)
-        kept = np.flatnonzero(whole).tolist()
-        if not kept:
+        # Pieces are encoded some at a time, as one text, but for those that a space after them would change.
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        start = np.cumsum([0, *map(len, pieces)])
+        apart = ~np.isin(start[1:-1], cut_pieces(data, start[[0, -1]])) | (np.arange(1, max(1, len(pieces))) % _PIECES_TOGETHER == 0)
+        borders = [0, *(np.flatnonzero(apart) + 1).tolist(), len(pieces)] if pieces else []
+        encoded = list(self._encode(pieces, list(zip(borders, borders[1:]))))
+        whole = np.zeros(len(pieces), bool)
+        encoded = [x for x in encoded if x[-1]]
+        if not encoded:
             none = np.zeros(len(pieces), np.int64)
             return Aligned(whole, none, none, none, np.zeros(0, np.int64), np.zeros(len(pieces) + 1, np.int64), [b""] * len(pieces))
-        n_a, n_b = np.array(list(map(len, ids_a))) * whole, np.array(list(map(len, ids_b))) * whole
-        flat_a, flat_b = (np.fromiter(chain.from_iterable(ids[i] for i in kept), np.int64) for ids in (ids_a, ids_b))
+        first, stop, ids_a, chars_a, ids_b, chars_b, _ = zip(*encoded, strict=True)
+        for i, j in zip(first, stop, strict=True):
+            whole[i:j] = True
+        kept = np.flatnonzero(whole)
+        flat_a, chars_a, flat_b, chars_b = (np.fromiter(chain.from_iterable(x), np.int64) for x in (ids_a, chars_a, ids_b, chars_b))
 
         # All pieces stand on one line of bytes, so that ends in different pieces never meet.
-        data = np.frombuffer(b"".join([pieces[i] for i in kept]), np.uint8)
-        start = np.concatenate([[0], np.cumsum([len(pieces[i]) for i in kept])]).astype(np.int64)
+        data = np.frombuffer(b"".join([pieces[i] for i in kept.tolist()]), np.uint8)
+        start = np.cumsum([0, *(len(pieces[i]) for i in kept.tolist())])
+        begin, end = start[np.searchsorted(kept, first)], start[np.searchsorted(kept, stop)]
         characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        ends = np.fromiter((end for i in kept for _, end in a[i].offsets), np.int64)
-        of_piece = np.repeat(np.arange(len(kept)), n_a[kept])
-        ends = characters[np.searchsorted(characters, start[of_piece]) + ends]
-        ends_a = _settle(ends, self.clear[flat_a], self.sizes_a[flat_a], np.cumsum(n_a[kept]) - 1, start[1:])
-        of_piece = np.repeat(np.arange(len(kept)), n_b[kept])
-        ends = np.fromiter((p.end for i in kept for p in b[i]), np.int64) + start[of_piece] + 1
-        ends_b = _settle(ends, ~self.fallback[flat_b], self.sizes_b[flat_b], np.cumsum(n_b[kept]) - 1, start[1:])
-
-        common = np.intersect1d(ends_a, ends_b)
+        n = np.array(list(map(len, ids_a)))
+        ends = characters[np.repeat(np.searchsorted(characters, begin), n) + chars_a]
+        ends_a = _settle(ends, self.clear[flat_a], self.sizes_a[flat_a], np.cumsum(n) - 1, end)
+        n = np.array(list(map(len, ids_b)))
+        ends_b = _settle(np.repeat(begin, n) + chars_b + 1, ~self.fallback[flat_b], self.sizes_b[flat_b], np.cumsum(n) - 1, end)
+
+        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
         before = np.concatenate([[0], ends_a[:-1]])
         low, high = np.searchsorted(ends_b, before, "right"), np.searchsorted(ends_b, ends_a, "left") + 1
         n_links = high - low
-        begin = np.cumsum(n_links) - n_links
-        links = np.repeat(flat_a << 32, n_links) + flat_b[np.arange(n_links.sum()) + np.repeat(low - begin, n_links)]
-        per_piece = lambda places: np.searchsorted(places, start[1:], "right") - np.searchsorted(places, start[:-1], "right")
+        links = np.repeat(flat_a << 32, n_links) + flat_b[np.arange(n_links.sum()) + np.repeat(low - (np.cumsum(n_links) - n_links), n_links)]
+        up_to = lambda places: np.searchsorted(places, start, "right")
         spread = lambda values: np.bincount(kept, values, len(pieces)).astype(np.int64)
-        links_of = spread(np.add.reduceat(n_links, np.cumsum(n_a[kept]) - n_a[kept]))
+        links_of = spread(np.add.reduceat(n_links, up_to(ends_a)[:-1]))
         groups = [b""] * len(pieces)
-        for i, text in zip(kept, self._texts(flat_a, flat_b, ends_a, ends_b, common, start), strict=True):
+        for i, text in zip(kept.tolist(), self._texts(flat_a, flat_b, ends_a, ends_b, common, up_to(ends_a) + up_to(ends_b)), strict=True):
             groups[i] = text
-        return Aligned(whole, n_a, n_b, spread(per_piece(common)), links, np.concatenate([[0], np.cumsum(links_of)]), groups)
-
-    @staticmethod
-    def _texts(flat_a, flat_b, ends_a, ends_b, common, start) -> Iterator[bytes]:
-        """Each piece's groups, such as ``a1,a2|b1;a3|b2,b3``."""
-        sides = []
-        for ids, ends, mark in ((flat_a, ends_a, "|"), (flat_b, ends_b, ";")):
-            closes = np.isin(ends, common).tolist()
-            words = [f"{i}{mark}" if c else f"{i}," for i, c in zip(ids.tolist(), closes, strict=True)]
-            cuts = np.searchsorted(ends, common, "right").tolist()
-            sides.append(["".join(words[i:j]) for i, j in zip([0, *cuts], cuts)])
-        groups = ["".join(pair) for pair in zip(*sides, strict=True)]
-        cuts = np.searchsorted(common, start[1:], "right").tolist()
-        for i, j in zip([0, *cuts], cuts):
-            yield "".join(groups[i:j])[:-1].encode()
+        n_a, n_b, n_groups = (spread(np.diff(up_to(places))) for places in (ends_a, ends_b, common))
+        return Aligned(whole, n_a, n_b, n_groups, links, np.concatenate([[0], np.cumsum(links_of)]), groups)
+
+    def _texts(self, flat_a, flat_b, ends_a, ends_b, common, cuts) -> Iterator[bytes]:
+        """Each piece's groups, such as ``a1,a2|b1;a3|b2,b3``; ``cuts`` counts the tokens before each piece."""
+        ids, ends = np.concatenate([flat_a, flat_b]), np.concatenate([ends_a, ends_b])
+        second = np.arange(len(ids)) >= len(flat_a)
+        group = np.searchsorted(common, ends)
+        mark = np.where(common[group] == ends, 1 + second, 0)
+        order = np.argsort(2 * group + second, kind="stable")
+        words = [self.words[k] for k in (3 * ids + mark)[order].tolist()]
+        cuts = cuts.tolist()
+        for i, j in zip(cuts, cuts[1:]):
+            yield "".join(words[i:j])[:-1].encode()
 
 
 @lru_cache(maxsize=1)
@@ -217,12 +238,18 @@ _BLOCK = "doc_ids array<{id}>, n_a array<long>, n_b array<long>, n_groups array<
 _BLOCK += ", pieces binary, n_pieces array<long>, links binary, first_link binary, pairs binary, n_docs binary"
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different numbers, sorted; for millions of them this takes far less time than np.unique."""
+    numbers = np.sort(numbers)
+    return numbers[np.append(True, numbers[1:] != numbers[:-1])[: len(numbers)]]
+
+
 def _documents_with(link: np.ndarray, first_link: np.ndarray, n_pairs: int, text_of: np.ndarray, at: np.ndarray) -> np.ndarray:
     """In how many documents each pair occurs, given each document's pieces ``at`` and their links."""
     n_docs, n_link = np.zeros(n_pairs, np.int64), np.diff(first_link)
     if not len(at) or not n_pairs:
         return n_docs
-    doc, piece = np.divmod(np.unique(text_of * len(n_link) + at), len(n_link))
+    doc, piece = np.divmod(_distinct(text_of * len(n_link) + at), len(n_link))
     ends = np.flatnonzero(np.append(doc[1:] != doc[:-1], True)) + 1
     total = np.cumsum(n_link[piece])
     start = 0
@@ -231,7 +258,7 @@ def _documents_with(link: np.ndarray, first_link: np.ndarray, n_pairs: int, text
         stop = ends[max(np.searchsorted(ends, start, "right"), np.searchsorted(total[ends - 1], limit, "right") - 1)]
         n = n_link[piece[start:stop]]
         place = np.arange(n.sum()) + np.repeat(first_link[piece[start:stop]] - (np.cumsum(n) - n), n)
-        held = np.unique(np.repeat(doc[start:stop], n) * n_pairs + link[place])
+        held = _distinct(np.repeat(doc[start:stop], n) * n_pairs + link[place])
         n_docs += np.bincount(held % n_pairs, minlength=n_pairs)
         start = stop
     return n_docs
