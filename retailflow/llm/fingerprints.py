@@ -12,31 +12,34 @@ from pyspark.sql import functions as F
 
 from retailflow.llm.shingles import shingle_hashes, word_hashes
 
-SCALE = 8  # one hash in so many is kept
+SCALE = 2  # one hash in so many is kept
+
+
+def _kept(hashes: Column, scale: int) -> Column:
+    """Of all hashes the distinct ones below the limit, sorted; if there is none, the smallest."""
+    limit = -(1 << 63) + (1 << 64) // scale
+    low = F.filter(hashes, lambda h: h < limit)
+    return F.array_sort(F.array_distinct(F.when(F.exists(hashes, lambda h: h < limit), low).otherwise(F.slice(F.array_sort(hashes), 1, 1))))
 
 
 def add_sketch(docs: DataFrame, text: str, sketch: str, scale: int = SCALE) -> DataFrame:
-    """Add a column with the sorted sketch of a text column.
+    """Add a column with the sorted sketch of a text column, or replace a column of its name.
 
     A text whose shingles all lie above the limit keeps its smallest one, so only a
     text without words (or NULL) has an empty sketch.
     """
-    limit = -(1 << 63) + (1 << 64) // scale
-    shingles = F.col("_shingles")
-    kept = F.array_sort(F.array_distinct(F.filter(shingles, lambda h: h < limit)))
-    least = F.slice(F.array_sort(shingles), 1, 1)
-    return (
-        docs.withColumn("_words", word_hashes(text))
-        .withColumn("_shingles", shingle_hashes("_words"))
-        .withColumn("_kept", kept)
-        .withColumn(sketch, F.when(F.size("_kept") > 0, F.col("_kept")).otherwise(least))
-        .drop("_words", "_shingles", "_kept")
-    )
-
-
-def merge(sketches: Column) -> Column:
-    """The sketch of texts taken together, from an array of their sketches."""
-    return F.array_sort(F.array_distinct(F.flatten(sketches)))
+    rows = docs.select(F.struct("*").alias("row"), word_hashes(text).alias("words")).select("row", shingle_hashes("words").alias("shingles"))
+    made = rows.select("row", _kept(F.col("shingles"), scale).alias("made"))
+    return made.select(F.col("row").withField(f"`{sketch}`", F.col("made")).alias("row")).select("row.*")
+
+
+def merge(sketches: Column, scale: int = SCALE) -> Column:
+    """The sketch of all shingles of some texts, from an array of their sketches.
+
+    It equals the sketch of these shingles taken together: a hash above the limit, which
+    stands in for a text without lower ones, goes when another text has lower ones.
+    """
+    return _kept(F.flatten(sketches), scale)
 
 
 def likeness(a: str, b: str) -> Column:
