@@ -13,9 +13,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from retailflow.llm import chat, decontaminate, fingerprints, language_id, licenses, lm_score, packing, similar, token_files, tokenize, toxicity, words
+from retailflow.llm.shingles import shingle_hashes, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -223,6 +225,24 @@ def test_fingerprints(docs, empty):
     assert fingerprints.add_sketch(empty, "text", "sketch").count() == 0
 
 
+def test_fingerprint_likeness_is_near_the_exact_one_and_merging_is_exact(spark):
+    pairs = [(i, prose(100 + i, 200), f"{prose(100 + i, 200)[: 150 + 60 * i]} {prose(300 + i, 60)}") for i in range(15)]
+    rows = spark.createDataFrame([(*p, "kept") for p in pairs], "doc_id long, a string, b string, words string")
+    made = fingerprints.add_sketch(fingerprints.add_sketch(rows, "a", "sa"), "b", "sb")
+    assert made.columns == ["doc_id", "a", "b", "words", "sa", "sb"] and made.where("words = 'kept'").count() == len(pairs)
+    exact = lambda text: {tuple(w[i : i + 5]) for w in [text.split()] for i in range(len(w) - 4)}
+    for r in made.select("a", "b", fingerprints.likeness("sa", "sb").alias("near")).collect():
+        a, b = exact(r.a), exact(r.b)
+        assert abs(r.near - len(a & b) / len(a | b)) < 0.2
+    # Short texts often have no low hash of their own; with others they must leave no trace of that.
+    texts = [("one two three",), ("four five",), ("six",), ("seven eight nine ten",), ("",)]
+    short = fingerprints.add_sketch(spark.createDataFrame(texts, "text string"), "text", "sketch", scale=4)
+    hashes = short.select(word_hashes("text").alias("w")).select(F.explode(shingle_hashes("w")).alias("h"))
+    every, limit = sorted(r.h for r in hashes.collect()), -(1 << 63) + (1 << 62)
+    merged = short.agg(F.collect_list("sketch").alias("all")).select(fingerprints.merge(F.col("all"), scale=4)).first()[0]
+    assert merged == ([h for h in every if h < limit] or every[:1])
+
+
 def test_license_notices(spark, docs, empty):
     text = "All rights reserved. Licensed under the Apache License, Version 2.0. x CC BY-NC 4.0 all RIGHTS reserved"
     rows = spark.createDataFrame([(1, text), (2, "under the MIT"), (3, None), (4, "Under the terms of the GNU General Public License, version 3 or later")], "doc_id long, text string")
@@ -236,6 +256,16 @@ def test_license_notices(spark, docs, empty):
     assert licenses.find_licenses(docs).count() == docs.count() and licenses.find_licenses(empty).count() == 0
 
 
+def test_full_licences_need_all_mandatory_wording(spark):
+    written = lambda template: re.sub(r"\{\{\d+\}\}", "The Example Authors", re.sub(r"\[\[.*?\]\]", "", template))
+    texts = {label: written(t) for label, t in licenses.TEMPLATES if label.endswith("-text")}
+    rows = [(label, f"Copyright 2020. {text} The end.") for label, text in texts.items()]
+    rows += [(f"altered {label}", text.replace("software", "program", 1)) for label, text in texts.items()]
+    rows += [(f"cut {label}", text[: len(text) // 2]) for label, text in texts.items()]
+    found = {r.doc_id: r.labels for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert found == {label: label if label in texts else "" for label, _ in rows}
+
+
 def test_language_of_held_out_texts(spark, docs, empty):
     other = "el ist ung sch wer eit".split()
     rows = [(prose(k, 5 + k % 50, STEMS if k % 2 else other), "ab" if k % 2 else "cd") for k in range(400)]
