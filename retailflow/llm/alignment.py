@@ -36,7 +36,7 @@ _TWO_BYTES = np.isin(np.arange(256), np.arange(0xC3, 0xE0))
 _LINKS_AT_ONCE = 1 << 20
 _PIECES_AT_ONCE = 1 << 13
 _PIECES_TOGETHER = 64
-_PIECES_KNOWN = 1_000_000
+_PIECES_KNOWN = 500_000
 
 
 def byte_of_characters() -> dict[str, int]:
