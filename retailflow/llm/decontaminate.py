@@ -2,8 +2,8 @@
 
 Windows as long as an item are laid over a document wherever it shares a shingle with
 that item. Windows and items get SimHash fingerprints. An index of four 16-bit blocks,
-with up to three changed bits in each, finds every pair whose fingerprints differ in
-at most 15 bits; an exact comparison of the two sets of shingles, each counted as
+with up to four changed bits in each, finds every pair whose fingerprints differ in
+at most 19 bits; an exact comparison of the two sets of shingles, each counted as
 often as it occurs, decides.
 """
 
@@ -14,29 +14,27 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.llm.rows import row_hash
 from retailflow.llm.shingles import shingle_hashes, word_hashes
 from retailflow.session import stage
 
 # An item index up to this many rows (of about 40 bytes) goes to every task; a larger one is joined by shuffling.
 BROADCAST_ROWS = 500_000
 _BLOCKS, _BITS = 4, 16
+_CHANGED = 2  # bits changed in a block of either side
 
 SIMHASH = """aggregate(sequence(0, 63), 0L, (f, b) -> f | if(
     aggregate({0}, 0, (s, h) -> s + if(shiftright(h, b) & 1L = 1L, 1, -1)) > 0, shiftleft(1L, b), 0L))"""
 
 
-def _row() -> Column:
-    return F.xxhash64("doc_id", "text")
-
-
 def _changes(most: int) -> list[int]:
     """Masks that change up to ``most`` bits of a block."""
     return [sum(1 << b for b in bits) for n in range(most + 1) for bits in combinations(range(_BITS), n)]
 
 
-def _index_keys(fingerprint: str, most_changed: int) -> Column:
-    """The blocks of a fingerprint with up to so many bits changed, each with its number."""
-    masks = F.array(*map(F.lit, _changes(most_changed)))
+def _index_keys(fingerprint: str) -> Column:
+    """The blocks of a fingerprint with a few bits changed, each with its number."""
+    masks = F.array(*map(F.lit, _changes(_CHANGED)))
 
     def keys(k: int) -> Column:
         block = F.shiftrightunsigned(fingerprint, _BITS * k).bitwiseAND(F.lit((1 << _BITS) - 1))
@@ -65,7 +63,7 @@ def _leaks(docs: DataFrame, items: DataFrame, least_similarity: float) -> DataFr
     items = stage(items.distinct(), "benchmark-items")
     anchors = items.select("n_words", F.posexplode("shingles").alias("offset", "shingle")).distinct()
 
-    texts = docs.where("text is not null").select("doc_id", "text", _row().alias("row"))
+    texts = docs.where("text is not null").select("doc_id", "text", row_hash().alias("row"))
     placed = texts.select("row", word_hashes("text").alias("words")).select("row", F.posexplode(shingle_hashes("words")).alias("at", "shingle"))
     start = F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start_word")
     windows = stage(placed.join(_small(anchors), "shingle").select("row", start, "n_words").distinct(), "windows")
@@ -78,9 +76,9 @@ def _leaks(docs: DataFrame, items: DataFrame, least_similarity: float) -> DataFr
         .select("doc_id", "row", "start_word", "n_words", "found", F.expr(SIMHASH.format("found")).alias("print"))
     )
     read = stage(read.distinct(), "window-prints")
-    prints = read.select("print").distinct().select("print", F.explode(_index_keys("print", 1)).alias("key"))
-    keys = items.select("item_print").distinct().select("item_print", F.explode(_index_keys("item_print", 2)).alias("key"))
-    near = prints.join(_small(keys), "key").where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= 4 * _BLOCKS - 1)
+    prints = read.select("print").distinct().select("print", F.explode(_index_keys("print")).alias("key"))
+    keys = items.select("item_print").distinct().select("item_print", F.explode(_index_keys("item_print")).alias("key"))
+    near = prints.join(_small(keys), "key").where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) < _BLOCKS * (2 * _CHANGED + 1))
     pairs = read.join(near.select("print", "item_print").distinct(), "print").join(items.drop("n_words"), "item_print")
     compared = pairs.withColumns({"a": _counted("found"), "b": _counted("shingles")})
     similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
@@ -101,5 +99,5 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_similarity: float = 0.8)
 
 def drop_leaks(docs: DataFrame, items: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs``, all columns kept, that hold no passage of an item."""
-    leaks = stage(_leaks(docs, items, least_similarity).select(F.col("row").alias("_row")).distinct(), "leaking-rows")
-    return docs.join(leaks, _row() == F.col("_row"), "left_anti")
+    leaks = stage(_leaks(docs, items, least_similarity).select("row").distinct(), "leaking-rows")
+    return docs.join(leaks, row_hash() == leaks["row"], "left_anti")

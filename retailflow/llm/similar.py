@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.components import connected_components
+from retailflow.llm.rows import row_hash
 from retailflow.llm.words import by_few_rows, in_slices, shingle_hashes, split_words
 from retailflow.session import stage
 
@@ -191,7 +192,7 @@ def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """What group_similar returns, with each row's hash and that of the row that stands for its component."""
     n_bands, rows = bands(percent)
     factors = np.random.default_rng(11).integers(0, 1 << 31, n_bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    docs = by_few_rows(docs.select("doc_id", "text")).withColumn("row", F.xxhash64("doc_id", "text"))
+    docs = by_few_rows(docs.select("doc_id", "text")).withColumn("row", row_hash())
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +207,7 @@ def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
                 {"doc_id": batch["doc_id"], "row": batch["row"], "n_shingles": pa.array(sizes, pa.int64()), "set": pa.array(names, pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64()))}
             )
 
-    read = stage(docs.mapInArrow(sketch, f"doc_id {id_type}, row long, n_shingles long, set binary, keys array<long>"), "min-hashes")
+    read = stage(docs.mapInArrow(sketch, f"doc_id {id_type}, row binary, n_shingles long, set binary, keys array<long>"), "min-hashes")
 
     # The sets of each band, with its first; most bands have one set only and are left out.
     sets = read.where("set is not null").groupBy("set").agg(F.min("row").alias("row"), F.first("keys").alias("keys"), F.count("*").alias("copies"))
@@ -277,9 +278,8 @@ def one_of_each(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame
 
     Rows without words all stay, but repeated rows (same doc_id and text) become one.
     """
-    kept = _group(docs, percent, width).where("row = first_row").select(F.col("row").alias("_row")).distinct()
-    marked = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    return marked.join(stage(kept, "rows-kept"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    kept = stage(_group(docs, percent, width).where("row = first_row").select("row").distinct(), "rows-kept")
+    return docs.join(kept, row_hash() == kept["row"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def _link_clusters(sets: DataFrame, percent: int) -> DataFrame:

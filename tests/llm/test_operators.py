@@ -215,6 +215,27 @@ def test_benchmark_leaks(spark, docs, empty):
     assert decontaminate.find_leaks(empty, items).count() == decontaminate.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_edited_passages_near_the_limit_are_found(spark):
+    # Made up: passages with two words changed, so that a little over 0.8 of all shingles are shared.
+    def bag(text):
+        found = text.split(" ")
+        return Counter(tuple(found[i : i + 5]) for i in range(len(found) - 4))
+
+    items, rows, want = [], [], set()
+    for i in range(300):
+        text = prose(3000 + i, 100)
+        edited = text.split(" ")
+        edited[20], edited[60] = "changed", "altered"
+        a, b = bag(text), bag(" ".join(edited))
+        if (a & b).total() >= 0.8 * (a | b).total():
+            want.add((i, i))
+        items.append((i, text))
+        rows.append((i, f"{prose(5000 + i, 30)} {' '.join(edited)} {prose(7000 + i, 30)}"))
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert len(want) > 250 and got <= want and len(got) >= 0.99 * len(want)
+
+
 def test_fingerprints(docs, empty):
     made = fingerprints.add_sketch(docs, "text", "sketch")
     sketches = {r.doc_id: r.sketch for r in made.collect()}
