@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from retailflow.llm import decontaminate, language_id, packing, similar, toxicity
 from retailflow.llm.queries import tokenizer_file, toxicity_labels
+from retailflow.llm.rows import unused_name
 from retailflow.session import stage
 
 LEAST_CONFIDENCE = 0.4
@@ -25,15 +26,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """
     if docs.where("lang is not null and text is not null").isEmpty():
         return docs
-    found = language_id.identify(docs, language_id.fit(docs), "_language", "_confidence")
-    known = (F.col("_language") != language_id.UNKNOWN) & (F.col("_confidence") >= LEAST_CONFIDENCE)
+    language, confidence = unused_name(docs, "language"), unused_name(docs, "confidence")
+    found = language_id.identify(docs, language_id.fit(docs), language, confidence)
+    known = (F.col(language) != language_id.UNKNOWN) & (F.col(confidence) >= LEAST_CONFIDENCE)
     return found.where(known).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the clause grammar scores as toxic."""
     model = toxicity.fit(docs, toxicity_labels(spark, folder))
-    return toxicity.score_toxicity(docs, model, "_toxic").where(F.col("_toxic") < TOXIC).select(*docs.columns)
+    score = unused_name(docs, "score")
+    return toxicity.score_toxicity(docs, model, score).where(F.col(score) < TOXIC).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
