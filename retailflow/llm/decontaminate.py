@@ -76,11 +76,13 @@ def _leaks(docs: DataFrame, items: DataFrame, least_similarity: float) -> DataFr
         .select("doc_id", "row", "start_word", "n_words", "found", F.expr(SIMHASH.format("found")).alias("print"))
     )
     read = stage(read.distinct(), "window-prints")
-    prints = read.select("print").distinct().select("print", F.explode(_index_keys("print")).alias("key"))
+    # These tables are small in bytes but dear to compare, so they are dealt to as many tasks as a shuffle has.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = read.select("print").repartition(tasks, "print").distinct().select("print", F.explode(_index_keys("print")).alias("key"))
     keys = items.select("item_print").distinct().select("item_print", F.explode(_index_keys("item_print")).alias("key"))
     near = prints.join(_small(keys), "key").where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) < _BLOCKS * (2 * _CHANGED + 1))
     pairs = read.join(near.select("print", "item_print").distinct(), "print").join(items.drop("n_words"), "item_print")
-    compared = pairs.withColumns({"a": _counted("found"), "b": _counted("shingles")})
+    compared = pairs.repartition(tasks, "row", "item_print").withColumns({"a": _counted("found"), "b": _counted("shingles")})
     similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
     return compared.withColumn("similarity", similarity).where(F.col("similarity") >= least_similarity).select(
         "row", "doc_id", "item_id", "start_word", "n_words", "similarity"
