@@ -290,13 +290,17 @@ def _link_clusters(sets: DataFrame, percent: int) -> DataFrame:
     """
     # Sets link only if the smaller has percent % of the larger one's values, so a range of sizes meets itself and its neighbours.
     span = F.floor(F.log(F.length("values") / 8) / float(np.log(100 / percent) + 1e-9)).cast("int") if percent < 100 else (F.length("values") / 8).cast("int")
-    ranged = sets.withColumn("span", span)
+    deal = F.pmod(F.xxhash64("set"), F.lit(_PARTS_OF_A_GROUP))
+    ranged = sets.withColumn("span", span).withColumn("deal", deal)
     sizes = ranged.groupBy("cluster", "span").agg(
         F.greatest(F.ceil(F.count("*") / _TILE_SETS), F.ceil(F.sum(F.length("values")) / _TILE_BYTES)).cast("int").alias("blocks")
     )
     near = sizes.select("cluster", F.explode(F.array(*(F.struct((F.col("span") + k).alias("span"), F.col("span").alias("other_span"), F.col("blocks").alias("other_blocks")) for k in (-1, 0, 1)))).alias("n"))
     near = near.select("cluster", "n.*").groupBy("cluster", "span").agg(F.collect_list(F.struct("other_span", "other_blocks")).alias("near"))
-    placed = ranged.join(sizes, ["cluster", "span"]).join(near, ["cluster", "span"])
+    # The layout of a cluster goes to each part of its sets, so a large cluster's sets don't meet in one task.
+    dealt = ranged.select("cluster", "span", "deal").distinct()
+    layout = dealt.join(sizes.join(near, ["cluster", "span"]), ["cluster", "span"])
+    placed = ranged.join(layout, ["cluster", "span", "deal"])
     block = F.struct("span", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int").alias("part"))
     others = F.flatten(F.transform("near", lambda n: F.transform(F.sequence(F.lit(0), n["other_blocks"] - 1), lambda k: F.struct(n["other_span"].alias("span"), k.alias("part")))))
     tiles = placed.withColumn("own", block).withColumn("other", F.explode(others)).select(
