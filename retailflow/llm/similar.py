@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.components import connected_components
@@ -188,6 +188,16 @@ def _chain(ties: DataFrame, node: str, others: str) -> DataFrame:
     return own.unionByName(between)
 
 
+def _shared_bands(sets: DataFrame) -> DataFrame:
+    """The bands of ``sets`` (set, keys) that several sets have: set, and the first set of the band.
+
+    There are dozens of bands for each set, so they are dealt out once, with nothing but the set's name.
+    """
+    band = Window.partitionBy("key")
+    banded = sets.select("set", F.explode("keys").alias("key"))
+    return banded.select("set", F.min("set").over(band).alias("first"), F.max("set").over(band).alias("last")).where("first < last").select("set", "first")
+
+
 def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """What group_similar returns, with each row's hash and that of the row that stands for its component."""
     n_bands, rows = bands(percent)
@@ -212,9 +222,7 @@ def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
     # The sets of each band, with its first; most bands have one set only and are left out.
     sets = read.where("set is not null").groupBy("set").agg(F.min("row").alias("row"), F.first("keys").alias("keys"), F.count("*").alias("copies"))
     sets = stage(sets, "sets")
-    banded = stage(sets.select("set", "row", F.explode("keys").alias("key")), "bands")
-    shared = banded.groupBy("key").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last")
-    members = stage(banded.join(shared.select("key", "first"), "key"), "shared-bands")
+    members = stage(_shared_bands(sets), "shared-bands")
     cluster = connected_components(_chain(members.groupBy("set").agg(F.collect_set("first").alias("firsts")), "set", "firsts"))
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +230,7 @@ def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
             found = list(_sets(batch["text"], width))
             yield pa.record_batch({"set": pa.array(map(_name, found), pa.binary()), "values": pa.array([v.tobytes() for v in found], pa.binary())})
 
-    needed = stage(members.select("row").distinct(), "rows-to-compare")
+    needed = stage(sets.join(members.select("set").distinct(), "set", "left_semi").select("row"), "rows-to-compare")
     texts = docs.select("row", "text").join(needed, "row").select("text")
     values = stage(texts.mapInArrow(exact, "set binary, values binary").dropDuplicates(["set"]), "exact-sets")
 

@@ -364,3 +364,11 @@ def test_words_equal_a_plain_split(odd_rows):
     found = words.split_words(texts.slice(2))
     got = [[found.word(i) for i in range(a, b)] for a, b in zip(found.first[:-1], found.first[1:], strict=True)]
     assert got == [WORD.findall((t or "").translate(LOWER)) for t in texts.slice(2).to_pylist()]
+
+
+def test_bands_are_dealt_out_once(spark):
+    sets = spark.createDataFrame([("a", [1, 2]), ("b", [2, 3]), ("c", [2, 9]), ("d", [9, 9]), ("e", [7]), ("f", [])], "set string, keys array<long>")
+    found = similar._shared_bands(sets)
+    assert Counter(map(tuple, found.collect())) == Counter({("a", "a"): 1, ("b", "a"): 1, ("c", "a"): 1, ("c", "c"): 1, ("d", "c"): 2})
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
