@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -149,3 +151,17 @@ def test_alignment_equals_whole_texts(docs, rows, empty):
     for block_bytes in (1 << 22, 100):
         assert Counter(map(tuple, alignment.align_texts(docs, a_file, b_file, block_bytes).collect())) == want
     assert alignment.align_texts(empty, a_file, b_file).count() == 0
+
+
+def test_aligner_keeps_no_text_between_blocks():
+    a_file, b_file = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    with open(a_file, encoding="utf-8") as a, open(b_file, "rb") as b:
+        aligner = alignment.Aligner(a.read(), b.read())
+    # Made-up words, none of which comes twice.
+    block = lambda k: pa.array([" ".join(f"w{k}x{i}" for i in range(j, j + 500)) for j in range(0, 10_000, 500)])
+    alignment.align_block(pa.array(range(20)), block(0), aligner)
+    tracemalloc.start()
+    alignment.align_block(pa.array(range(20)), block(1), aligner)
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 200_000
