@@ -30,6 +30,7 @@ _LEAST_MISSED = 1e-8
 _MOST_HASHES = 320
 _COLUMNS = 1 << 15
 _PARTS_OF_A_GROUP = 64
+_FILTER_BITS = 1 << 26
 
 
 def bands(percent: int) -> tuple[int, int]:
@@ -198,6 +199,20 @@ def _shared_bands(sets: DataFrame) -> DataFrame:
     return banded.select("set", F.min("set").over(band).alias("first"), F.max("set").over(band).alias("last")).where("first < last").select("set", "first")
 
 
+def _likely_rows(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """Those of ``docs`` whose ``row`` is in ``needed``, and few others, found without sending texts to other tasks.
+
+    A bit for the hash of each needed row goes to all tasks, in a bitmap whose size doesn't grow.
+    """
+    place = F.pmod(F.xxhash64("row"), F.lit(_FILTER_BITS))
+    marked = needed.select(place.alias("place"))
+    bitmaps = marked.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap"))
+    at = F.bitmap_bit_position("place")
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = docs.withColumn("place", place).withColumn("bucket", F.bitmap_bucket_number("place"))
+    return placed.join(F.broadcast(bitmaps), "bucket").where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """What group_similar returns, with each row's hash and that of the row that stands for its component."""
     n_bands, rows = bands(percent)
@@ -231,7 +246,7 @@ def _group(docs: DataFrame, percent: int, width: int) -> DataFrame:
             yield pa.record_batch({"set": pa.array(map(_name, found), pa.binary()), "values": pa.array([v.tobytes() for v in found], pa.binary())})
 
     needed = stage(sets.join(members.select("set").distinct(), "set", "left_semi").select("row"), "rows-to-compare")
-    texts = docs.select("row", "text").join(needed, "row").select("text")
+    texts = _likely_rows(docs.select("row", "text"), needed).join(needed, "row").select("text")
     values = stage(texts.mapInArrow(exact, "set binary, values binary").dropDuplicates(["set"]), "exact-sets")
 
     waiting = stage(

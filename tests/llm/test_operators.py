@@ -372,3 +372,12 @@ def test_bands_are_dealt_out_once(spark):
     assert Counter(map(tuple, found.collect())) == Counter({("a", "a"): 1, ("b", "a"): 1, ("c", "a"): 1, ("c", "c"): 1, ("d", "c"): 2})
     assert found._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
     assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
+
+
+def test_texts_to_compare_are_found_without_moving_the_others(spark):
+    docs = spark.range(2000).select(F.unhex(F.md5(F.col("id").cast("string"))).alias("row"), F.col("id").cast("string").alias("text"))
+    needed = docs.where("text % 10 = 3").select("row")
+    likely = similar._likely_rows(docs, needed)
+    found = {r.text for r in likely.collect()}
+    assert {str(i) for i in range(3, 2000, 10)} <= found and len(found) < 220
+    assert similar._likely_rows(docs, needed.limit(0)).isEmpty()
