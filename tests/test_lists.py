@@ -11,3 +11,12 @@ def test_entries_are_dealt_out_once(spark):
     lists = ordered_list(entries, "owner", "item", "label", "|", "names", bucket_width=10)
     assert {row.owner: row.names for row in lists.collect()} == {1: "|".join(f"n{i}" for i in range(1, 26)), 3: "y|x", None: "z"}
     assert lists._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
+
+
+def test_numbers_are_added_where_entries_arrive(spark):
+    rows = [(1, 30, "c"), (1, 4, "a"), (1, 12, None), (2, 7, "b")]
+    entries = spark.createDataFrame(rows, "owner long, item long, label string")
+    lists = ordered_list(entries, "owner", "item", "label", "|", "names", bucket_width=10, numbered=True)
+    assert {row.owner: row.names for row in lists.collect()} == {1: "4 a|30 c", 2: "7 b"}
+    sent = lists._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert "concat" not in sent and "FLOOR" not in sent.upper()
