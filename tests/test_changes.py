@@ -282,3 +282,27 @@ def test_reconciliation_checks(spark, real_store):
     negative = {p for p, v in m_products.items() if v[2] is not None and v[2] < 0}
     got = {r.product_id for r in BT.stock_below_zero(after.product, result.ledger).collect()}
     assert got == negative
+
+
+def test_later_rounds_fold_only_what_is_open(spark, fixture_store, monkeypatch):
+    """A made-up move: once it is accepted, only its old product is folded again."""
+    line = fixture_store.order_line.orderBy("order_id", "product_id").first()
+    held = {r.product_id for r in fixture_store.order_line.where(F.col("order_id") == line.order_id).collect()}
+    free, other, *_ = sorted({r.product_id for r in fixture_store.product.collect()} - held)
+    rows = [
+        change(1, "product_update", None, free, qty_on_hand=99, set_cols=["qty_on_hand"]),
+        change(2, "line_update", line.order_id, line.product_id, new_product_id=free, set_cols=["product_id"]),
+        change(3, "product_update", None, other, qty_on_hand=5, set_cols=["qty_on_hand"]),
+    ]
+    written, stage = [], CH.stage
+
+    def counted(df, name):
+        table = stage(df, name)
+        if name == "fold_round":
+            written.append(table.count())
+        return table
+
+    monkeypatch.setattr(CH, "stage", counted)
+    ledger = CH.run_fold(fixture_store, CH.change_feed(spark.createDataFrame(rows, S.LINE_CHANGES))).collect()
+    assert {r.seq: r.status for r in ledger} == {1: "accepted", 2: "accepted", 3: "accepted"}
+    assert written == [4, 1]
