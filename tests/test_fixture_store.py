@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -84,6 +85,14 @@ def test_purchase_lists(stores):
     assert pb == {2: "1 Ada Stone,2 Ben Reed", 10: "1 Ada Stone,10 Di Reed", 11: None, 12: None}
 
 
+def test_purchase_pairs_are_dealt_once_before_they_meet_names(stores):
+    """Pairs made distinct in one deal and named in another would send all of them twice."""
+    _, _, _, store = stores
+    for report in (P.customer_purchases(store), P.product_buyers(store)):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"hashpartitioning\(\w+#\d+L?, \w+#", plan)
+
+
 def test_stored_purchases_report_equals_view(stores):
     _, _, _, store = stores
     stored = sorted(tuple(r) for r in store.customer_purchases.collect())
